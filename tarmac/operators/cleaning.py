@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.columns import carrier_name, is_present, parse_cancelled
 
@@ -82,3 +83,20 @@ def strict_flights(raw: DataFrame) -> DataFrame:
             continue
         keep = keep & (is_present(name) if name in ("Departure_Delay", "Arrival_Delay") else F.col(name).isNotNull())
     return flights.where(keep)
+
+
+CANONICAL_SCHEMA = T.StructType([
+    T.StructField("Airline", T.StringType()),
+    T.StructField("Origin_Airport", T.StringType()),
+    T.StructField("Origin_City", T.StringType()),
+    T.StructField("Origin_State", T.StringType()),
+    T.StructField("Destination_Airport", T.StringType()),
+    T.StructField("Destination_City", T.StringType()),
+    T.StructField("Destination_State", T.StringType()),
+    T.StructField("Departure_Delay", T.DoubleType()),
+    T.StructField("Arrival_Delay", T.DoubleType()),
+    T.StructField("Cancelled", T.IntegerType()),
+    T.StructField("Month", T.IntegerType()),
+    T.StructField("Distance", T.DoubleType()),
+    T.StructField("Airline_Name", T.StringType()),
+])

@@ -142,7 +142,7 @@ ORDER BY Avg_Departure_Delay DESC, Cancellation_Rate DESC, Airline ASC NULLS LAS
 _HEADLINE_BODY = f"""
 SELECT CAST(sum(Total_Flights) AS BIGINT) AS Total_Flights, avg(Avg_Departure_Delay) AS Avg_Delay,
        100.0 * avg(Cancellation_Rate) AS Cancel_Rate_Pct,
-       arg_min(Airline, (Avg_Departure_Delay, Airline IS NULL, Airline)) AS Best_Airline,
+       arg_min_null(Airline, (Avg_Departure_Delay, Airline IS NULL, Airline)) AS Best_Airline,
        min(Avg_Departure_Delay) AS Best_Airline_Delay
 FROM ({_BENCHMARK_BODY}) b
 """
@@ -371,12 +371,12 @@ FROM ({_BENCHMARK_BODY}) b
 """)
 
 QUICK_START_REPORT = _over_clean(f"""
-SELECT arg_min(b.Airline_Name, (-b.Avg_Departure_Delay, b.Airline IS NULL, b.Airline)) AS Worst_Airline_Name,
+SELECT arg_min_null(b.Airline_Name, (-b.Avg_Departure_Delay, b.Airline IS NULL, b.Airline)) AS Worst_Airline_Name,
        max(b.Avg_Departure_Delay) AS Worst_Avg_Delay,
-       arg_min(b.Airline_Name, (b.Avg_Departure_Delay, b.Airline IS NULL, b.Airline)) AS Best_Airline_Name,
+       arg_min_null(b.Airline_Name, (b.Avg_Departure_Delay, b.Airline IS NULL, b.Airline)) AS Best_Airline_Name,
        min(b.Avg_Departure_Delay) AS Best_Avg_Delay,
-       (SELECT arg_min(Month, (Travel_Score, Month IS NULL, Month)) FROM ({_SCORED_BODY}) s) AS Best_Month,
-       (SELECT {_month_label('arg_min(Month, (Travel_Score, Month IS NULL, Month))')} FROM ({_SCORED_BODY}) s) AS Best_Month_Label,
+       (SELECT arg_min_null(Month, (Travel_Score, Month IS NULL, Month)) FROM ({_SCORED_BODY}) s) AS Best_Month,
+       (SELECT {_month_label('arg_min_null(Month, (Travel_Score, Month IS NULL, Month))')} FROM ({_SCORED_BODY}) s) AS Best_Month_Label,
        (SELECT min(Travel_Score) FROM ({_SCORED_BODY}) s) AS Best_Travel_Score,
        (SELECT count(*) FROM clean) AS Total_Flights
 FROM ({_BENCHMARK_BODY}) b
