@@ -190,3 +190,33 @@ __all__ = [
     "flights_to_parquet", "json_export", "parquet_scan", "quick_start_report", "sql_over_flights",
     "strict_script_run",
 ]
+
+
+# -- incremental loading ------------------------------------------------------------
+
+INCREMENTAL_LOAD_SQL = """
+SELECT fl_date, carrier, op_carrier_fl_num, origin, row_id, dep_delay, arr_delay, cancelled, distance, ingested_at
+FROM (
+  SELECT fl_date, upper(trim(op_unique_carrier)) AS carrier, op_carrier_fl_num, origin, row_id, dep_delay,
+         arr_delay, CAST(trunc(TRY_CAST(cancelled AS DECIMAL(38, 10))) AS INTEGER) AS cancelled, distance, ingested_at,
+         row_number() OVER (PARTITION BY fl_date, upper(trim(op_unique_carrier)), op_carrier_fl_num, origin
+                            ORDER BY ingested_at DESC, row_id DESC) AS rn
+  FROM flight_records
+  WHERE fl_date IS NOT NULL AND op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's delivery files into a new current-flights table in two runs.
+
+    The first run loads the 2023 delivery folders, the second is handed every
+    file and loads only those not loaded yet; the result is the current table.
+    """
+    from tarmac.sources.incremental import CurrentFlightsTable
+
+    table = CurrentFlightsTable(spark, scratch_path(spark, "current_flights"))
+    raw = raw_flights(spark, data_dir)
+    table.load(raw.where(raw.source_file < "feeds/ontime/2024/"))
+    table.load(raw)
+    return table.current()
