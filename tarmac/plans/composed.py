@@ -220,3 +220,41 @@ def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table.load(raw.where(raw.source_file < "feeds/ontime/2024/"))
     table.load(raw)
     return table.current()
+
+
+# -- synthetic flights ------------------------------------------------------------------
+
+def generate_flights_to(spark: SparkSession, airports: DataFrame, output_dir: str,
+                        n: int = 100_000, seed: int = 42) -> DataFrame:
+    """Generate n seeded flights, write them as headered CSV and read them back typed."""
+    from tarmac.operators.synthetic import generate_flights as generate
+    from tarmac.sources.flights import RAW_FLIGHT_COLUMNS, FLIGHT_RECORDS_SCHEMA
+
+    files.write_csv(generate(spark, airports, n=n, seed=seed), output_dir)
+    fields = {f.name: f for f in FLIGHT_RECORDS_SCHEMA.fields}
+    schema = T.StructType([
+        T.StructField("cancelled", T.IntegerType()) if c == "cancelled" else fields[c] for c in RAW_FLIGHT_COLUMNS
+    ])
+    return files.read_csv(spark, output_dir, schema)
+
+
+def generate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100,000 flights (seed 42) over the data folder's airport lookup, via CSV."""
+    from tarmac.plans.batch import airports_table
+
+    return generate_flights_to(spark, airports_table(spark, data_dir), scratch_path(spark, "synthetic_flights"))
+
+
+# -- delay prediction -------------------------------------------------------------------
+
+def delay_prediction_with(spark: SparkSession, raw: DataFrame, model_dir: str) -> DataFrame:
+    """Fit (or load) the late-departure model and score flights from the test period."""
+    from tarmac.operators import prediction
+
+    labelled = prediction.labelled_flights(raw)
+    model = prediction.fit_or_load(spark, labelled, model_dir)
+    return prediction.score(model, labelled)
+
+
+def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_prediction_with(spark, raw_flights(spark, data_dir), scratch_path(spark, "delay_model"))
