@@ -499,15 +499,6 @@ FROM clean WHERE Departure_Delay > 60 GROUP BY Airline
 
 PARQUET_SCAN = "SELECT * FROM flight_records"
 
-CSV_SCAN = """
-SELECT nullif(op_unique_carrier, '') AS op_unique_carrier, nullif(origin, '') AS origin,
-       nullif(origin_city_name, '') AS origin_city_name, nullif(origin_state_nm, '') AS origin_state_nm,
-       nullif(dest, '') AS dest, nullif(dest_city_name, '') AS dest_city_name,
-       nullif(dest_state_nm, '') AS dest_state_nm, dep_delay, arr_delay,
-       nullif(cancelled, '') AS cancelled, month, distance
-FROM flight_records
-"""
-
 CSV_EXPORT = CLEAN_FLIGHTS
 JSON_EXPORT = AIRPORT_FLIGHT_COUNTS
 FLIGHTS_TO_PARQUET = CANONICAL_FLIGHTS_SQL
