@@ -77,7 +77,10 @@ def quality_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
-CHECK_NAMES = [name for name, _ in quality_rules()] + ["repeated_row"]
+CHECK_NAMES = [
+    "missing_dep_delay", "missing_arr_delay", "bad_cancelled", "bad_month", "month_date_mismatch",
+    "unknown_carrier", "missing_airport", "same_airport", "bad_distance", "repeated_row",
+]
 
 
 def flag_repeats(raw: DataFrame) -> DataFrame:
