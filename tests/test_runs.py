@@ -58,3 +58,10 @@ def test_delay_model_is_saved_and_reused(spark, scratch_dir, sf0001):
     test_rows = raw.where("fl_date >= date'2024-07-01' AND dep_delay IS NOT NULL AND NOT isnan(dep_delay)"
                           " AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)")
     assert set(ids) <= {r.row_id for r in test_rows.select("row_id").collect()}
+
+
+def test_bounded_pandas_export(spark, sf0001):
+    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, sf0001))
+    engine.airline_routes(min_flights=1)
+    assert len(engine.to_pandas("airline_routes", limit=7)) == 7
+    assert engine.to_pandas("no_such_result") is None
