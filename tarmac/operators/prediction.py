@@ -10,6 +10,7 @@ the training partitions), and scoring is a per-row map with no shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -61,7 +62,9 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     Destination, weekday and carrier-by-hour were tried and lowered held-out
     AUC on the 2024 second half, so they are left out.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=_CATEGORICAL, outputCols=[f"{c}_idx" for c in _CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in _CATEGORICAL], outputCols=[f"{c}_vec" for c in _CATEGORICAL],
         handleInvalid="keep",
@@ -71,7 +74,7 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in _CATEGORICAL] + ["numeric"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                elasticNetParam=0.0, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
 def _saved(spark: SparkSession, model_dir: str) -> bool:
@@ -86,8 +89,12 @@ def fit_or_load(spark: SparkSession, labelled: DataFrame, model_dir: str, train_
     """Load the model saved at ``model_dir``, or fit it on flights before ``train_before`` and save it."""
     if _saved(spark, model_dir):
         return PipelineModel.load(model_dir)
-    train = labelled.where(F.col("fl_date") < F.lit(train_before).cast("date"))
-    model = build_pipeline().fit(train)
+    # The training rows are cached for the optimiser's passes, then released.
+    train = labelled.where(F.col("fl_date") < F.lit(train_before).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = build_pipeline().fit(train)
+    finally:
+        train.unpersist()
     model.write().save(model_dir)
     return model
 
