@@ -202,3 +202,62 @@ def test_nan_delays_are_dropped_by_cleaning(spark):
     rows = [("AA", "ATL", "A", "GA", "DFW", "D", "TX", math.nan, 1.0, "0", 1, 100.0),
             ("AA", "ATL", "A", "GA", "DFW", "D", "TX", 1.0, 1.0, "0", 1, 100.0)]
     assert clean_flights(feed(spark, rows)).count() == 1
+
+
+def test_header_only_file_gives_empty_results(spark, scratch_dir):
+    import os
+
+    from tarmac.sources.flights import FLIGHT_RECORDS_SCHEMA, RAW_FLIGHT_COLUMNS
+    from tarmac.sources.files import read_csv
+
+    folder = f"{scratch_dir}/header_only"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/part-0.csv", "w") as fh:
+        fh.write(",".join(RAW_FLIGHT_COLUMNS) + "\n")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([f for f in FLIGHT_RECORDS_SCHEMA.fields if f.name in RAW_FLIGHT_COLUMNS])
+    raw = read_csv(spark, folder, schema)
+    c = clean_flights(raw)
+    assert c.count() == 0
+    assert analyses.carrier_benchmark(c).count() == 0
+    assert analyses.summary_statistics(c).first().Total_Flights == 0
+
+
+def test_missing_column_is_an_error_and_extra_columns_are_ignored(spark, hand):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        clean_flights(hand.drop("cancelled")).columns
+    extra = hand.withColumn("tail_number", F.lit("N123"))
+    assert clean_flights(extra).columns == clean_flights(hand).columns
+
+
+def _group_rows(spark, origin_rows, route_rows, carrier_rows):
+    rows = []
+    # Made-up airport groups of 49 and 50 departures.
+    for code, n in origin_rows:
+        rows += [("AA", code, "City", "ST", "DDD", "Dest", "DS", 1.0, 1.0, "0", 1, 100.0)] * n
+    # Made-up routes with 4 and 5 departures over an hour late.
+    for code, n in route_rows:
+        rows += [("AA", "RRR", "City", "ST", code, "Dest", "DS", 61.0, 1.0, "0", 1, 100.0)] * n
+    # Made-up carrier routes with 9 and 10 flights.
+    for code, n in carrier_rows:
+        rows += [(code, "QQQ", "City", "ST", "PPP", "Dest", "DS", 1.0, 1.0, "0", 1, 100.0)] * n
+    return clean_flights(feed(spark, rows))
+
+
+def test_minimum_count_boundaries(spark):
+    c = _group_rows(spark, [("A49", 49), ("A50", 50)], [("R4", 4), ("R5", 5)], [("C9", 9), ("C10", 10)])
+    airports = {r.Origin_Airport for r in analyses.airport_performance(c).collect()}
+    assert "A50" in airports and "A49" not in airports
+    routes = {r.Destination_Airport for r in analyses.high_delay_routes(c).collect()}
+    assert routes == {"R5"}
+    carriers = {r.Airline for r in analyses.carrier_routes(c).where("Origin_Airport = 'QQQ'").collect()}
+    assert carriers == {"C10"}
+
+
+def test_months_zero_thirteen_and_null_form_their_own_rows(spark):
+    rows = [("AA", "ATL", "A", "GA", "DFW", "D", "TX", 5.0, 1.0, "0", m, 100.0) for m in (0, 13, None, 1)]
+    months = [r.Month for r in analyses.monthly_trends(clean_flights(feed(spark, rows))).collect()]
+    assert months == [None, 0, 1, 13]
