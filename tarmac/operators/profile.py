@@ -136,6 +136,30 @@ def quality_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def summary_from_annotated(annotated: DataFrame) -> DataFrame:
+    """Failures per check from rows carrying ``failed_checks`` (null or empty when passing).
+
+    Reads only the ``failed_checks`` column, so over written output it is a
+    narrow scan and one small aggregate.
+    """
+    checks = F.coalesce(F.col("failed_checks"), F.array().cast("array<string>"))
+    agg = annotated.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count(F.when(F.array_contains(checks, n), F.lit(1))).alias(n) for n in CHECK_NAMES],
+    )
+    stacked = agg.select(
+        "_total",
+        F.explode(F.array(*[
+            F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("failed_rows")) for n in CHECK_NAMES
+        ])).alias("c"),
+    )
+    return stacked.select(
+        "c.check_name",
+        "c.failed_rows",
+        F.when(F.col("_total") > 0, F.col("c.failed_rows") / F.col("_total")).alias("failed_share"),
+    )
+
+
 def split_by_quality(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing rows unchanged, failing rows with ``failed_checks``)."""
     annotated = annotate_quality(raw)

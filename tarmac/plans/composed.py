@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators import analyses, profile, rankings, reports, windows
@@ -136,16 +137,39 @@ def sql_over_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality checks ------------------------------------------------------------------
 
-def flight_quality_checks_to(raw: DataFrame, output_dir: str) -> DataFrame:
-    """Write passing rows and quarantined rows (with the checks they fail); return the summary."""
-    passing, failing = profile.split_by_quality(raw)
-    passing.write.mode("overwrite").parquet(f"{output_dir}/passed")
-    failing.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    return profile.quality_summary(raw)
+def flight_quality_checks_to(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
+    """Check every raw row once; write passing and quarantined rows; return failures per check.
+
+    One pass over the raw feed writes all rows partitioned by ``outcome``
+    (``passed`` rows with a null ``failed_checks``, ``quarantine`` rows with
+    the names of the checks they fail); the summary then reads only the
+    ``failed_checks`` column of what was written. ``passed_rows`` and
+    ``quarantined_rows`` read the two parts back.
+    """
+    annotated = profile.annotate_quality(raw)
+    failed = F.size("failed_checks") > 0
+    annotated.select(
+        *raw.columns,
+        F.when(failed, F.col("failed_checks")).alias("failed_checks"),
+        F.when(failed, F.lit("quarantine")).otherwise(F.lit("passed")).alias("outcome"),
+    ).write.mode("errorifexists").partitionBy("outcome").parquet(output_dir)
+    return profile.summary_from_annotated(spark.read.parquet(output_dir).select("failed_checks"))
+
+
+def passed_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows that failed no check, unchanged."""
+    rows = spark.read.parquet(output_dir)
+    return rows.where(F.col("outcome") == "passed").drop("failed_checks", "outcome")
+
+
+def quarantined_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows that failed at least one check, with ``failed_checks``."""
+    rows = spark.read.parquet(output_dir)
+    return rows.where(F.col("outcome") == "quarantine").drop("outcome")
 
 
 def flight_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_quality_checks_to(raw_flights(spark, data_dir), scratch_path(spark, "quality"))
+    return flight_quality_checks_to(spark, raw_flights(spark, data_dir), scratch_path(spark, "quality"))
 
 
 # -- sources and sinks ----------------------------------------------------------------

@@ -28,14 +28,18 @@ def test_engine_keeps_results_by_name(spark, sf0001):
 def test_quality_quarantine_and_pass_through(spark, scratch_dir, odd_dir):
     out = f"{scratch_dir}/quality-{uuid.uuid4().hex[:8]}"
     raw = raw_flights(spark, odd_dir)
-    summary = {r.check_name: r.failed_rows for r in composed.flight_quality_checks_to(raw, out).collect()}
-    passed = spark.read.parquet(f"{out}/passed")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    summary = {r.check_name: r.failed_rows for r in composed.flight_quality_checks_to(spark, raw, out).collect()}
+    passed = composed.passed_rows(spark, out)
+    quarantine = composed.quarantined_rows(spark, out)
     assert passed.count() + quarantine.count() == raw.count()
     assert passed.columns == raw.columns
     flagged = quarantine.select(F.explode("failed_checks").alias("c")).groupBy("c").count().collect()
     assert {r.c: r["count"] for r in flagged} == {k: v for k, v in summary.items() if v}
     assert summary["repeated_row"] == raw.count() - raw.select("row_id").distinct().count() > 0
+    from tarmac.operators.profile import quality_summary
+
+    direct = {r.check_name: r.failed_rows for r in quality_summary(raw).collect()}
+    assert direct == summary
 
 
 def test_dashboard_writes_all_tables(spark, scratch_dir, sf0001):
