@@ -283,3 +283,21 @@ def carrier_scorecard(clean: DataFrame, threshold: float = 60, cost_per_minute:
         (F.lit(float(cost_per_minute)) * F.sum(DEP)).alias("Est_Lost_Revenue"),
     )
     return per.withColumn("Punctuality_Rank", F.rank().over(Window.orderBy("Avg_Departure_Delay")))
+
+
+def carrier_on_time_rate(clean: DataFrame, within_minutes: float = 15) -> DataFrame:
+    """Per carrier: flown flights, arrivals less than ``within_minutes`` late, and their share.
+
+    Flown means Cancelled = 0; the rate is null for a carrier with no flown
+    flight. Ordered by rate descending, then Airline.
+    """
+    flown = F.col("Cancelled") == 0
+    on_time = flown & (F.col(ARR) < F.lit(float(within_minutes)))
+    agg = clean.groupBy("Airline", "Airline_Name").agg(
+        F.count(F.when(flown, F.lit(1))).alias("Flown"),
+        F.count(F.when(on_time, F.lit(1))).alias("On_Time_Arrivals"),
+    )
+    rate = F.when(F.col("Flown") > 0, F.col("On_Time_Arrivals") / F.col("Flown"))
+    return agg.withColumn("On_Time_Rate", round_half_up(rate, 4)).orderBy(
+        F.desc_nulls_last("On_Time_Rate"), F.asc_nulls_last("Airline")
+    )

@@ -26,3 +26,24 @@ def year_month_trends(raw: DataFrame) -> DataFrame:
         )
         .orderBy("Year", "Month")
     )
+
+
+def departure_hour_profile(raw: DataFrame, threshold: float = 60) -> DataFrame:
+    """Per scheduled departure hour (crs_dep_time hhmm // 100): flights, mean delay, late share, cancel rate.
+
+    Rows are those passing the engine's cleaning rule; a null scheduled time
+    forms its own row. Hours come from the schedule, so the profile shows how
+    delay builds up through the day.
+    """
+    flag = parse_cancelled("cancelled")
+    rows = raw.where(is_present("dep_delay") & is_present("arr_delay") & flag.isNotNull())
+    return (
+        rows.groupBy(F.floor(F.col("crs_dep_time") / 100).cast("int").alias("Dep_Hour"))
+        .agg(
+            F.count(F.lit(1)).alias("Flights"),
+            round_half_up(F.avg("dep_delay"), 2).alias("Avg_Departure_Delay"),
+            round_half_up(F.avg((F.col("dep_delay") > F.lit(threshold)).cast("double")), 4).alias("High_Delay_Share"),
+            round_half_up(F.avg(flag), 4).alias("Cancellation_Rate"),
+        )
+        .orderBy(F.asc_nulls_first("Dep_Hour"))
+    )

@@ -394,6 +394,25 @@ WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL A
 GROUP BY year(fl_date), month(fl_date)
 """
 
+DEPARTURE_HOUR_PROFILE = f"""
+SELECT CAST(floor(crs_dep_time / 100) AS INTEGER) AS Dep_Hour, count(*) AS Flights,
+       {_r('avg(dep_delay)', 2)} AS Avg_Departure_Delay,
+       {_r('avg(CASE WHEN dep_delay > 60 THEN 1.0 ELSE 0.0 END)', 4)} AS High_Delay_Share,
+       {_r(f'avg({PARSED_CANCELLED})', 4)} AS Cancellation_Rate
+FROM flight_records
+WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
+  AND {PARSED_CANCELLED} IS NOT NULL
+GROUP BY floor(crs_dep_time / 100)
+"""
+
+CARRIER_ON_TIME_RATE = _over_clean(f"""
+SELECT Airline, Airline_Name, Flown, On_Time_Arrivals,
+       CASE WHEN Flown > 0 THEN {_r('On_Time_Arrivals / Flown', 4)} END AS On_Time_Rate
+FROM (SELECT Airline, Airline_Name, count(*) FILTER (WHERE Cancelled = 0) AS Flown,
+             count(*) FILTER (WHERE Cancelled = 0 AND Arrival_Delay < 15) AS On_Time_Arrivals
+      FROM clean GROUP BY Airline, Airline_Name) g
+""")
+
 # -- strict script -------------------------------------------------------------
 CARRIER_AVG_DELAY = _over_strict(
     "SELECT Airline, Airline_Name, avg(Departure_Delay) AS Avg_Departure_Delay FROM strict GROUP BY Airline, Airline_Name"

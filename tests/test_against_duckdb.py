@@ -62,6 +62,8 @@ BATCH_JOBS = {
     "TABLE_SHAPE": batch.table_shape,
     "DATASET_PROFILE": batch.dataset_profile,
     "AIRPORT_ENRICHMENT": batch.airport_enrichment,
+    "DEPARTURE_HOUR_PROFILE": batch.departure_hour_profile,
+    "CARRIER_ON_TIME_RATE": batch.carrier_on_time_rate,
     "STRICT_SCRIPT_RUN": composed.strict_script_run,
     "QUICK_START_REPORT": composed.quick_start_report,
     "DASHBOARD_REFRESH": composed.dashboard_refresh,
