@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` as is."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``lookup`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
+    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` as is.
+
+    ``fits`` passes an answer already known from ``fits_broadcast``.
+    """
+    if fits is None:
+        fits = fits_broadcast(lookup, max_rows)
+    return F.broadcast(lookup) if fits else lookup
 
 
 def _airport_side(airports: DataFrame, prefix: str, region: str) -> DataFrame:
@@ -38,8 +47,9 @@ def airport_enrichment(clean: DataFrame, airports: DataFrame, max_broadcast_rows
     lookup has one row per code), and an unknown or null code leaves its
     attributes null.
     """
-    origin = bounded_broadcast(_airport_side(airports, "Origin", "Region"), max_broadcast_rows)
-    dest = bounded_broadcast(_airport_side(airports, "Dest", "Region"), max_broadcast_rows)
+    fits = fits_broadcast(airports, max_broadcast_rows)
+    origin = bounded_broadcast(_airport_side(airports, "Origin", "Region"), fits=fits)
+    dest = bounded_broadcast(_airport_side(airports, "Dest", "Region"), fits=fits)
     flights = clean.select("Airline", "Origin_Airport", "Destination_Airport", "Departure_Delay", "Arrival_Delay")
     joined = flights.join(origin, F.col("Origin_Airport") == F.col("_Origin_code"), "left").join(
         dest, F.col("Destination_Airport") == F.col("_Dest_code"), "left"

@@ -27,15 +27,20 @@ _CATEGORICAL = ["carrier", "origin", "month_of_year", "dep_hour"]
 _NUMERIC = ["distance_filled", "distance_missing"]
 
 
+_USED = ["row_id", "fl_date", "op_unique_carrier", "origin", "crs_dep_time", "distance", "dep_delay"]
+
+
 def labelled_flights(raw: DataFrame) -> DataFrame:
     """Rows passing the engine's cleaning rule, one per row_id, with the label and features.
 
-    Copies of a row_id are identical, so ``dropDuplicates`` keeps any one;
-    it runs as an aggregate, so copies collapse map-side before the shuffle.
+    Copies of a row_id are identical in every column, so dropping repeated
+    whole rows of the used columns keeps exactly one per row_id. That is a
+    hash aggregate keyed by the rows themselves: copies collapse map-side
+    before the shuffle and no sort is needed.
     """
     rows = raw.where(
         is_present("dep_delay") & is_present("arr_delay") & parse_cancelled("cancelled").isNotNull()
-    ).dropDuplicates(["row_id"])
+    ).select(*_USED).dropDuplicates()
     return schedule_features(rows).withColumn("label", (F.col("dep_delay") > LATE_MINUTES).cast("double"))
 
 

@@ -49,3 +49,21 @@ def test_percentiles_share_one_partial_aggregate(spark, sf0001):
     plan = plan_of(batch.carrier_benchmark(spark, sf0001))
     assert plan.count("percentile_approx") >= 1
     assert "partial_percentile_approx" in plan
+
+
+def test_scale_settings_size_partitions_from_input():
+    from tarmac.plans.tuning import scale_settings, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024**2) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 409_600
+    s = scale_settings(100 * 1024**4)
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true" and s["spark.sql.files.maxPartitionBytes"] == "256m"
+
+
+def test_settings_apply_to_a_session(spark):
+    from tarmac.plans.tuning import apply_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_settings(spark, {"spark.sql.shuffle.partitions": "16"})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
