@@ -14,10 +14,10 @@ streams equal their batch form. Windows are written in append mode, each
 once, when the watermark passes their end; ``finish_windows`` adds the
 windows still open when a bounded replay ends.
 
-Repeats. Copies of a message share every value, event_time included, so
-deduplicating on (event_id, event_time) under the watermark keeps the state
-bounded by the lateness horizon; jobs that accept any lateness deduplicate
-on event_id alone.
+Repeats. Copies of a message share every value, so the windowed jobs first
+aggregate one row per (key, window, event_id), which combines copies inside
+each task before the shuffle and whose state the watermark bounds; jobs that
+accept any lateness deduplicate on event_id alone and keep every id in state.
 """
 
 from __future__ import annotations
@@ -68,10 +68,24 @@ def _timely(events: DataFrame, status: str, max_lateness: str) -> DataFrame:
 
 # -- windowed figures ----------------------------------------------------------------
 
+def _per_message(events: DataFrame, status: str, key: str, length: str, max_lateness: str) -> DataFrame:
+    """One row per message id (its copies collapsed) with its key and event-time window.
+
+    An aggregate rather than ``dropDuplicates``: it combines copies inside
+    each task before the shuffle, so a message delivered many times costs
+    one row per task. Copies share every value, so ``max`` of the delay is
+    the delay.
+    """
+    timely = _timely(events, status, max_lateness)
+    return timely.groupBy(key, F.window("event_time", length).alias("w"), "event_id").agg(
+        F.max("delay_minutes").alias("delay_minutes")
+    )
+
+
 def carrier_hourly_delays(events: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
     """Per carrier and event-time hour: departures, mean delay, departures over 60 minutes late."""
-    departed = _timely(events, "DEPARTED", max_lateness).dropDuplicates(["event_id", "event_time"])
-    agg = departed.groupBy("carrier", F.window("event_time", "1 hour").alias("w")).agg(
+    msgs = _per_message(events, "DEPARTED", "carrier", "1 hour", max_lateness)
+    agg = msgs.groupBy("carrier", F.window(F.window_time("w"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("departures"),
         F.avg("delay_minutes").alias("avg_delay"),
         F.count(F.when(F.col("delay_minutes") > 60, F.lit(1))).alias("high_delay_departures"),
@@ -84,8 +98,8 @@ def carrier_hourly_delays(events: DataFrame, max_lateness: str = MAX_LATENESS) -
 
 def airport_quarter_hour_departures(events: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
     """Per origin airport and 15-minute event-time window: departures and mean delay."""
-    departed = _timely(events, "DEPARTED", max_lateness).dropDuplicates(["event_id", "event_time"])
-    agg = departed.groupBy("origin", F.window("event_time", "15 minutes").alias("w")).agg(
+    msgs = _per_message(events, "DEPARTED", "origin", "15 minutes", max_lateness)
+    agg = msgs.groupBy("origin", F.window(F.window_time("w"), "15 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("departures"),
         F.avg("delay_minutes").alias("avg_delay"),
     )
@@ -164,21 +178,24 @@ def finish_windows(
 ) -> DataFrame:
     """Closed windows written by the stream plus the windows still open at its end.
 
-    When a bounded replay ends, windows ending after the last watermark are
-    still held in state. They are computed from the source in batch over the
-    tail of event time only (rows from one window length before the
-    watermark), and any window already written is left out.
+    When a bounded replay ends, windows near the last watermark are still
+    held in state (a chained window aggregate may lag the watermark by one
+    window). They are recomputed in batch from the tail of event time only:
+    rows from two window lengths before the watermark, keeping whole windows
+    that start inside that tail, and leaving out any window already written.
+    Without a watermark (nothing processed yet) the whole source is used.
     """
     build, keys, length = WINDOWED_JOBS[job]
     written = spark.read.parquet(output_dir)
     source = read_status_batch(spark, source_dir)
     wm = _watermark(query)
+    cut = None
     if wm:
-        cut = F.to_timestamp(F.lit(wm))
-        source = source.where(F.col("event_time") >= cut - F.expr(f"INTERVAL {length}"))
+        cut = F.to_timestamp(F.lit(wm)) - F.expr(f"INTERVAL {length}") - F.expr(f"INTERVAL {length}")
+        source = source.where(F.col("event_time") >= cut)
     tail = build(source)
-    if wm:
-        tail = tail.where(F.col("window_end") > F.to_timestamp(F.lit(wm)))
+    if cut is not None:
+        tail = tail.where(F.col("window_start") >= cut)
     tail = tail.join(written.select(*keys), keys, "left_anti")
     return written.unionByName(tail)
 
