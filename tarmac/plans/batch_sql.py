@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each batch job returns.
+"""DuckDB SQL stating what each batch job returns.
 
 Each constant is a self-contained query over the tables ``flight_records``
 and ``airports`` registered under those names. Tests run them in DuckDB and

@@ -1,4 +1,4 @@
-"""Every batch job against its DuckDB reference SQL, on the sf0.01 and odd tables."""
+"""Every batch job against its DuckDB SQL, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -83,14 +83,14 @@ def data(request):
 
 
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
-def test_job_matches_reference_sql(spark, data, name):
+def test_job_matches_duckdb_sql(spark, data, name):
     d, con = data
     expected = con.execute(getattr(batch_sql, name)).fetchall()
     actual = [tuple(r) for r in BATCH_JOBS[name](spark, d).collect()]
     assert_same_rows(actual, expected)
 
 
-def test_incremental_load_matches_reference_sql(spark, sf001):
+def test_incremental_load_matches_duckdb_sql(spark, sf001):
     expected = duck_for(sf001).execute(composed.INCREMENTAL_LOAD_SQL).fetchall()
     actual = [tuple(r) for r in composed.incremental_flight_load(spark, sf001).collect()]
     assert_same_rows(actual, expected)
