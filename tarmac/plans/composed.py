@@ -104,7 +104,7 @@ def dashboard_refresh_to(spark: SparkSession, clean_df: DataFrame, output_dir: s
             "travel_report": reports.travel_report(scored),
         }
         for name, table in tables.items():
-            table.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+            table.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
     finally:
         cached.unpersist()
     return spark.read.parquet(f"{output_dir}/headline_metrics")

@@ -1,7 +1,8 @@
 """File round trips: CSV, JSON lines and month-partitioned Parquet.
 
-Writers never append silently: they fail on an existing folder unless
-``replace=True`` is passed, which overwrites it. Readers take an explicit
+Writers never append silently and never remove anything on their own: they
+fail on an existing folder unless the caller passes ``replace=True``, which
+replaces that folder's earlier contents. Readers take an explicit
 schema where one is known so nothing is inferred twice.
 """
 
@@ -73,13 +74,14 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def write_flights_by_month(flights: DataFrame, path: str, replace: bool = True) -> None:
+def write_flights_by_month(flights: DataFrame, path: str, replace: bool = False) -> None:
     """Write canonical flights as Parquet partitioned by Month.
 
     Null, 0 and 13 months get partitions of their own. Each task writes its
     rows into the month folders it holds, so no shuffle is added and no
-    month's rows have to pass through one task. Rerunning replaces the data
-    set (``replace=True``) rather than adding to it.
+    month's rows have to pass through one task. A rerun with
+    ``replace=True`` replaces the data set rather than adding to it; without
+    it an existing folder is an error.
     """
     flights.write.mode(_mode(replace)).partitionBy("Month").parquet(path)
 

@@ -87,7 +87,9 @@ def test_parquet_by_month_keeps_every_row_and_replaces(spark, scratch_dir, odd_d
     flights = canonical_flights(raw_flights(spark, odd_dir))
     path = f"{scratch_dir}/by_month"
     files.write_flights_by_month(flights, path)
-    files.write_flights_by_month(flights, path)
+    with pytest.raises(AnalysisException):
+        files.write_flights_by_month(flights, path)
+    files.write_flights_by_month(flights, path, replace=True)
     back = files.read_flights_by_month(spark, path, CANONICAL_SCHEMA)
     assert back.columns == flights.columns
     assert back.count() == flights.count()
