@@ -86,8 +86,14 @@ def worst_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean once (cached), run the eight analyses, report each result's row count."""
-    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir), persist=True)
+    """Build clean flights once, run the eight analyses on them, report each result's row count.
+
+    The clean DataFrame is shared by all eight plans but not cached: each
+    analysis reads only its own few columns from Parquet with the cleaning
+    filters pushed into the scan, which measured faster than writing and
+    re-reading a cache of all thirteen columns.
+    """
+    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir))
     engine.run_all()
     return engine.result_row_counts()
 

@@ -80,7 +80,7 @@ def quick_start(engine: FlightAnalytics) -> dict[str, DataFrame]:
 
 def quick_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demo's one row of key findings."""
-    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir), persist=True)
+    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir))
     return quick_start(engine)["key_findings"]
 
 
@@ -205,7 +205,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row in canonical form, written partitioned by Month and read back."""
     out = scratch_path(spark, "flights_by_month")
-    files.write_flights_by_month(canonical_flights(raw_flights(spark, data_dir)), out)
+    files.write_flights_by_month(canonical_flights(raw_flights(spark, data_dir)), out, replace=True)
     return files.read_flights_by_month(spark, out, CANONICAL_SCHEMA)
 
 
