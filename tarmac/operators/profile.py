@@ -166,3 +166,26 @@ def split_by_quality(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     passing = annotated.where(F.size("failed_checks") == 0).drop("failed_checks")
     failing = annotated.where(F.size("failed_checks") > 0)
     return passing, failing
+
+
+def delivery_lag_profile(raw: DataFrame, late_days: int = 5) -> DataFrame:
+    """Per UTC ingest date: rows delivered, rows arriving ``late_days`` or more after their flight date,
+    and the mean and largest lag in days.
+
+    Repeated deliveries count as delivered rows; the lag is the whole days
+    between fl_date and the UTC date of ingested_at.
+    """
+    # UTC calendar day from the epoch, whatever the session time zone.
+    ingest_day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    lag = F.datediff(ingest_day, F.col("fl_date"))
+    return (
+        raw.select(ingest_day.alias("Ingest_Date"), lag.alias("_lag"))
+        .groupBy("Ingest_Date")
+        .agg(
+            F.count(F.lit(1)).alias("Rows"),
+            F.count(F.when(F.col("_lag") >= late_days, F.lit(1))).alias("Late_Rows"),
+            F.avg("_lag").alias("Avg_Lag_Days"),
+            F.max("_lag").alias("Max_Lag_Days"),
+        )
+        .orderBy("Ingest_Date")
+    )

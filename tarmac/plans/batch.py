@@ -272,6 +272,10 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dataset_profile(raw_flights(spark, data_dir))
 
 
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.delivery_lag_profile(raw_flights(spark, data_dir))
+
+
 # -- joins with the airport lookup ----------------------------------------------
 def airport_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.airport_enrichment(clean(spark, data_dir), airports_table(spark, data_dir))

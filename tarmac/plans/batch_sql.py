@@ -467,6 +467,15 @@ SELECT count(*) AS Total_Records, count(DISTINCT op_unique_carrier) AS Unique_Ai
 FROM flight_records
 """
 
+DELIVERY_LAG_PROFILE = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS Ingest_Date, count(*) AS Rows,
+       count(*) FILTER (WHERE date_diff('day', fl_date, CAST(timezone('UTC', ingested_at) AS DATE)) >= 5) AS Late_Rows,
+       avg(date_diff('day', fl_date, CAST(timezone('UTC', ingested_at) AS DATE))) AS Avg_Lag_Days,
+       CAST(max(date_diff('day', fl_date, CAST(timezone('UTC', ingested_at) AS DATE))) AS INTEGER) AS Max_Lag_Days
+FROM flight_records
+GROUP BY CAST(timezone('UTC', ingested_at) AS DATE)
+"""
+
 _KNOWN_CODES = "(" + ", ".join(f"'{c}'" for c in CARRIER_NAMES) + ")"
 
 FLIGHT_QUALITY_CHECKS = f"""
