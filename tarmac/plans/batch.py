@@ -276,6 +276,12 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.delivery_lag_profile(raw_flights(spark, data_dir))
 
 
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tarmac.sources.incremental import correction_profile as corrections
+
+    return corrections(raw_flights(spark, data_dir))
+
+
 # -- joins with the airport lookup ----------------------------------------------
 def airport_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.airport_enrichment(clean(spark, data_dir), airports_table(spark, data_dir))

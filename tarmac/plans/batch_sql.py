@@ -476,6 +476,24 @@ FROM flight_records
 GROUP BY CAST(timezone('UTC', ingested_at) AS DATE)
 """
 
+CORRECTION_PROFILE = f"""
+WITH rows AS (
+  SELECT DISTINCT fl_date, upper(trim(op_unique_carrier)) AS carrier, op_carrier_fl_num, origin, row_id,
+         {PARSED_CANCELLED} AS cancelled, ingested_at
+  FROM flight_records
+  WHERE fl_date IS NOT NULL AND op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL),
+firsts AS (
+  SELECT fl_date, carrier, op_carrier_fl_num, origin,
+         arg_min_null(row_id, (ingested_at, row_id)) AS first_row_id,
+         arg_min_null(cancelled, (ingested_at, row_id)) AS first_cancelled
+  FROM rows GROUP BY fl_date, carrier, op_carrier_fl_num, origin)
+SELECT CAST(timezone('UTC', r.ingested_at) AS DATE) AS Ingest_Date, count(*) AS Deliveries,
+       count(*) FILTER (WHERE r.row_id <> f.first_row_id) AS Corrections,
+       count(*) FILTER (WHERE r.row_id <> f.first_row_id AND r.cancelled IS DISTINCT FROM f.first_cancelled) AS Cancelled_Flips
+FROM rows r JOIN firsts f USING (fl_date, carrier, op_carrier_fl_num, origin)
+GROUP BY CAST(timezone('UTC', r.ingested_at) AS DATE)
+"""
+
 _KNOWN_CODES = "(" + ", ".join(f"'{c}'" for c in CARRIER_NAMES) + ")"
 
 FLIGHT_QUALITY_CHECKS = f"""

@@ -197,3 +197,32 @@ class CurrentFlightsTable:
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+
+
+def correction_profile(raw: DataFrame) -> DataFrame:
+    """Per UTC ingest date: distinct deliveries, corrections among them, and cancelled-flag flips.
+
+    A correction is a delivered row (one per row_id) of a flight key whose
+    first delivery (smallest ingested_at, then row_id) came earlier under
+    another row_id; a flip is a correction whose parsed cancelled flag
+    differs from the first delivery's (null-safe). The first delivery per key
+    is a partial aggregate; joining it back on the key is a shuffle join in
+    which adaptive execution splits a key with very many deliveries.
+    """
+    rows = keyed_rows(raw).dropDuplicates()
+    first = rows.groupBy(*FLIGHT_KEY).agg(
+        F.min_by(F.struct("row_id", "cancelled"), F.struct("ingested_at", "row_id")).alias("first")
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    joined = rows.join(first, FLIGHT_KEY, "inner")
+    correction = F.col("row_id") != F.col("first.row_id")
+    flip = correction & ~F.col("cancelled").eqNullSafe(F.col("first.cancelled"))
+    return (
+        joined.groupBy(day.alias("Ingest_Date"))
+        .agg(
+            F.count(F.lit(1)).alias("Deliveries"),
+            F.count(F.when(correction, F.lit(1))).alias("Corrections"),
+            F.count(F.when(flip, F.lit(1))).alias("Cancelled_Flips"),
+        )
+        .orderBy("Ingest_Date")
+    )

@@ -65,6 +65,7 @@ BATCH_JOBS = {
     "DEPARTURE_HOUR_PROFILE": batch.departure_hour_profile,
     "CARRIER_ON_TIME_RATE": batch.carrier_on_time_rate,
     "DELIVERY_LAG_PROFILE": batch.delivery_lag_profile,
+    "CORRECTION_PROFILE": batch.correction_profile,
     "STRICT_SCRIPT_RUN": composed.strict_script_run,
     "QUICK_START_REPORT": composed.quick_start_report,
     "DASHBOARD_REFRESH": composed.dashboard_refresh,
