@@ -89,24 +89,25 @@ def quick_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh_to(spark: SparkSession, clean_df: DataFrame, output_dir: str) -> DataFrame:
     """Write the headline row and the carrier, airport and travel report tables.
 
-    The clean flights are cached for the refresh so all four outputs come
-    from one scan of the raw feed; the cache is released once the tables are
-    written, and the headline row is returned as read back from its table.
+    All four come from the one clean input. The carrier benchmark feeds two
+    outputs, so that small aggregate (one row per carrier) is cached for the
+    refresh instead of the clean flights; each analysis reads only its own
+    columns from the source. The headline row is returned as read back from
+    its table.
     """
-    cached = clean_df.persist(StorageLevel.MEMORY_AND_DISK)
+    bench = analyses.carrier_benchmark(clean_df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bench = analyses.carrier_benchmark(cached)
-        scored = windows.best_travel_months(analyses.monthly_trends(cached))
+        scored = windows.best_travel_months(analyses.monthly_trends(clean_df))
         tables = {
             "headline_metrics": reports.headline_metrics(bench),
             "carrier_report": reports.carrier_report(bench),
-            "airport_report": reports.airport_report(analyses.airport_performance(cached)),
+            "airport_report": reports.airport_report(analyses.airport_performance(clean_df)),
             "travel_report": reports.travel_report(scored),
         }
         for name, table in tables.items():
             table.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
     finally:
-        cached.unpersist()
+        bench.unpersist()
     return spark.read.parquet(f"{output_dir}/headline_metrics")
 
 
