@@ -22,6 +22,8 @@ accept any lateness deduplicate on event_id alone and keep every id in state.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +51,28 @@ def read_status_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(STATUS_EVENTS_SCHEMA).parquet(source_dir)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streams inside this block with ``n`` state partitions.
+
+    A stateful stream fixes its partition count (and so its state layout) at
+    its first start from ``spark.sql.shuffle.partitions``, and adaptive
+    execution does not resize it; the stream's session is a copy taken at
+    start, so the setting is restored as soon as the stream has started.
+    ``None`` keeps the session's setting.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # -- shared steps ------------------------------------------------------------------
 
 def with_normalized_status(events: DataFrame) -> DataFrame:
@@ -144,6 +168,7 @@ def start_windowed(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a windowed job writing closed windows to Parquet (append mode, exactly once).
 
@@ -159,7 +184,8 @@ def start_windowed(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def _watermark(query: StreamingQuery | None) -> str | None:
@@ -186,8 +212,8 @@ def finish_windows(
     Without a watermark (nothing processed yet) the whole source is used.
     """
     build, keys, length = WINDOWED_JOBS[job]
-    written = spark.read.parquet(output_dir)
     source = read_status_batch(spark, source_dir)
+    written = spark.read.schema(build(source).schema).parquet(output_dir)
     wm = _watermark(query)
     cut = None
     if wm:
@@ -235,6 +261,7 @@ def start_latest_status(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-flight state across micro-batches and upsert changed flights into a keyed table.
 
@@ -250,7 +277,8 @@ def start_latest_status(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -283,6 +311,7 @@ def start_ingest(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Land messages once per event_id in ``table_dir``; set unknown statuses aside.
 
@@ -302,5 +331,6 @@ def start_ingest(
             .option("path", out).option("checkpointLocation", f"{checkpoint_dir}/{name}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
+        with state_partitions(spark, partitions):
+            queries.append(writer.start())
     return queries
