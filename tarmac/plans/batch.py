@@ -17,6 +17,7 @@ from tarmac.operators.calendar import year_month_trends as _year_month_trends
 from tarmac.operators.cleaning import canonical_flights, clean_flights, strict_flights
 from tarmac.plans.engine import FlightAnalytics
 from tarmac.sources.flights import read_airports, read_flight_records, table_path
+from tarmac.sources.incremental import correction_profile as _correction_profile
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +278,7 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tarmac.sources.incremental import correction_profile as corrections
-
-    return corrections(raw_flights(spark, data_dir))
+    return _correction_profile(raw_flights(spark, data_dir))
 
 
 # -- joins with the airport lookup ----------------------------------------------

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators import analyses, profile, rankings, reports, windows
+from tarmac.operators import analyses, prediction, profile, rankings, reports, windows
 from tarmac.operators import strict as strict_ops
-from tarmac.operators.cleaning import CANONICAL_SCHEMA, canonical_flights, clean_flights, strict_flights
-from tarmac.plans.batch import clean, raw_flights
+from tarmac.operators.cleaning import CANONICAL_SCHEMA, canonical_flights, strict_flights
+from tarmac.operators.synthetic import generate_flights as generate
+from tarmac.plans.batch import airports_table, clean, raw_flights
 from tarmac.plans.engine import FlightAnalytics
 from tarmac.plans.workspace import scratch_path
 from tarmac.sources import files
-from tarmac.sources.flights import load_flights, table_path
+from tarmac.sources.flights import FLIGHT_RECORDS_SCHEMA, RAW_FLIGHT_COLUMNS, load_flights, table_path
+from tarmac.sources.incremental import CurrentFlightsTable
 
 # -- the stand-alone script ---------------------------------------------------------
 
@@ -210,11 +212,6 @@ def flights_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_flights_by_month(spark, out, CANONICAL_SCHEMA)
 
 
-__all__ = [
-    "StrictScriptResults", "clean_flights", "csv_export", "dashboard_refresh", "flight_quality_checks",
-    "flights_to_parquet", "json_export", "parquet_scan", "quick_start_report", "sql_over_flights",
-    "strict_script_run",
-]
 
 
 # -- incremental loading ------------------------------------------------------------
@@ -238,8 +235,6 @@ def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run loads the 2023 delivery folders, the second is handed every
     file and loads only those not loaded yet; the result is the current table.
     """
-    from tarmac.sources.incremental import CurrentFlightsTable
-
     table = CurrentFlightsTable(spark, scratch_path(spark, "current_flights"))
     raw = raw_flights(spark, data_dir)
     table.load(raw.where(raw.source_file < "feeds/ontime/2024/"))
@@ -252,9 +247,6 @@ def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_flights_to(spark: SparkSession, airports: DataFrame, output_dir: str,
                         n: int = 100_000, seed: int = 42) -> DataFrame:
     """Generate n seeded flights, write them as headered CSV and read them back typed."""
-    from tarmac.operators.synthetic import generate_flights as generate
-    from tarmac.sources.flights import RAW_FLIGHT_COLUMNS, FLIGHT_RECORDS_SCHEMA
-
     files.write_csv(generate(spark, airports, n=n, seed=seed), output_dir)
     fields = {f.name: f for f in FLIGHT_RECORDS_SCHEMA.fields}
     schema = T.StructType([
@@ -265,8 +257,6 @@ def generate_flights_to(spark: SparkSession, airports: DataFrame, output_dir: st
 
 def generate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """100,000 flights (seed 42) over the data folder's airport lookup, via CSV."""
-    from tarmac.plans.batch import airports_table
-
     return generate_flights_to(spark, airports_table(spark, data_dir), scratch_path(spark, "synthetic_flights"))
 
 
@@ -274,8 +264,6 @@ def generate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_prediction_with(spark: SparkSession, raw: DataFrame, model_dir: str) -> DataFrame:
     """Fit (or load) the late-departure model and score flights from the test period."""
-    from tarmac.operators import prediction
-
     labelled = prediction.labelled_flights(raw)
     model = prediction.fit_or_load(spark, labelled, model_dir)
     return prediction.score(model, labelled)
