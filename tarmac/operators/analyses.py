@@ -5,8 +5,9 @@ locally first (partial aggregation), so only one small row per group and task
 crosses the shuffle and a hot key, such as a hub airport holding a tenth of
 all departures, never lands whole in one task. Percentiles use
 ``percentile_approx`` with one shared sketch per group for all requested
-percentages; the sketch is mergeable, its size is bounded by ``accuracy`` and
-not by the group size, and its rank error is at most n / accuracy.
+percentages; the sketch is mergeable, its size grows with ``accuracy`` and
+only logarithmically with the group size, and its rank error is at most
+n / accuracy.
 
 Rounding follows the reports: ``rN`` rounds half away from zero on the
 decimal value (Spark ``round``).

@@ -289,6 +289,16 @@ def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
     return changes.groupBy(*FLIGHT).agg(newest.alias("v")).select(*FLIGHT, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def compact_status(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
+    """Write the flight-keyed status table (one row per flight) to a new folder and return it.
+
+    Readers of the snapshot no longer merge the change log; the change log
+    itself is left as it is.
+    """
+    current_status(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)
+
+
 # -- exactly-once landing ----------------------------------------------------------------
 
 def known_status_messages(events: DataFrame) -> DataFrame:

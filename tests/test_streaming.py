@@ -92,6 +92,8 @@ def test_latest_status_and_restart(spark, work):
     assert got[5].latest_status == "ARRIVED" and got[5].arr_delay == 3.0 and got[5].messages == 2
     assert got[1].latest_status == "BOGUS" and got[1].dep_delay == 5.0 and got[1].messages == 3
     assert got[3].messages == 1
+    snapshot = status.compact_status(spark, table, f"{work}/snapshot")
+    assert {r.flight_number: r for r in snapshot.collect()} == got
 
 
 def test_ingest_lands_each_message_once(spark, work):
