@@ -151,31 +151,32 @@ class CurrentFlightsTable:
         ``raw`` holds feed rows with their ``source_file``. Files already
         recorded by a committed run are skipped. Returns the current version
         unchanged when nothing is new. The new rows of the run (the increment,
-        not the table) are cached while the run uses them three times.
+        not the table) are cached while the run reads them three times.
         """
         version, parts, run_ids = self._state()
         fresh = raw
         if run_ids:
             fresh = raw.join(self._loaded_files(run_ids).distinct(), "source_file", "left_anti")
-        batch = (
-            keyed_rows(fresh, keep=("source_file",))
-            .withColumn("fl_month", _month())
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            batch = keyed_rows(fresh).withColumn("fl_month", _month())
+            all_files = fresh.select("source_file").distinct()
             # Months touched by this run: bounded by the calendar, not the data size.
-            summary = batch.agg(
-                F.collect_set("fl_month").alias("months"), F.count_distinct("source_file").alias("files")
+            keyed = F.col("fl_date").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col(
+                "origin"
+            ).isNotNull() & normalized_text("op_unique_carrier").isNotNull()
+            summary = fresh.agg(
+                F.collect_set(F.when(keyed, _month())).alias("months"),
+                F.count_distinct("source_file").alias("files"),
             ).first()
-            all_files = fresh.select("source_file").distinct()
-            if summary["files"] == 0 and all_files.limit(1).count() == 0:
+            if summary["files"] == 0:
                 return version
             touched = sorted(summary["months"])
 
             run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             run_dir = f"{self.root}/runs/{run_id}"
             previous = [parts[m] for m in touched if m in parts]
-            candidates = batch.drop("fl_month", "source_file")
+            candidates = batch.drop("fl_month")
             if previous:
                 earlier = self.spark.read.schema(CURRENT_SCHEMA).parquet(*previous)
                 candidates = candidates.unionByName(earlier)
@@ -184,7 +185,7 @@ class CurrentFlightsTable:
                 merged.write.mode("errorifexists").partitionBy("fl_month").parquet(f"{run_dir}/data")
             all_files.write.mode("errorifexists").parquet(f"{run_dir}/loaded_files")
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
         new_parts = dict(parts)
         for m in touched:

@@ -65,3 +65,14 @@ def test_one_row_per_flight_key(spark, scratch_dir, odd_dir):
     keys = ["fl_date", "carrier", "op_carrier_fl_num", "origin"]
     assert cur.count() == cur.select(*keys).distinct().count()
     assert cur.where(F.col("carrier") != F.upper(F.trim("carrier"))).count() == 0
+
+
+def test_month_with_only_keyless_rows(spark, scratch_dir, sf0001, expected):
+    raw = raw_flights(spark, sf0001)
+    # A made-up delivery file whose only row lacks a carrier, dated in a month of its own.
+    keyless = raw.limit(1).withColumn("op_unique_carrier", F.lit(None).cast("string")).withColumn(
+        "fl_date", F.lit("2030-01-01").cast("date")).withColumn("source_file", F.lit("feeds/keyless.csv"))
+    table = _table(spark, scratch_dir)
+    assert table.load(keyless) == 1
+    table.load(raw)
+    assert_same_rows(_rows(table.current()), expected)
