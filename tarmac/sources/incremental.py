@@ -157,7 +157,10 @@ class CurrentFlightsTable:
         fresh = raw
         if run_ids:
             fresh = raw.join(self._loaded_files(run_ids).distinct(), "source_file", "left_anti")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        # Only the columns the table needs are cached (not remarks or city text).
+        used = ["source_file", "fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "row_id",
+                "dep_delay", "arr_delay", "cancelled", "distance", "ingested_at"]
+        fresh = fresh.select(*used).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batch = keyed_rows(fresh).withColumn("fl_month", _month())
             all_files = fresh.select("source_file").distinct()
