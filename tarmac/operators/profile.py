@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import finite_or_null, known_carrier, parse_cancelled
+from tarmac.operators.enrichment import MAX_BROADCAST_ROWS, bounded_broadcast
 
 
 def table_shape(**stages: DataFrame) -> DataFrame:
@@ -83,21 +84,30 @@ CHECK_NAMES = [
 ]
 
 
-def flag_repeats(raw: DataFrame) -> DataFrame:
+def flag_repeats(raw: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``_repeat``: true on every copy of a row_id except one.
 
     Rows sharing a row_id are identical, so which copy stays does not
-    matter. Each row gets a position id from its input partition; the
-    smallest per row_id (a partial aggregate, so even a row_id holding a
-    third of all rows collapses map-side) marks the copy that stays, and the
-    join back is on (row_id, position), a unique key that spreads evenly.
+    matter. Each row gets a position id from its input partition. The
+    repeated row_ids and their smallest position come from one aggregate
+    (partial aggregation collapses even a row_id holding a third of all rows
+    to one row per task), so that list has one row per repeated id. When a
+    size check allows, it is broadcast and the raw rows are flagged where
+    they are, without being shuffled; above the bound it is a shuffle join on
+    row_id, where adaptive execution splits a hot row_id's partition.
     """
     tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
-    keep = tagged.groupBy("row_id").agg(F.min("_pos").alias("_pos")).withColumn("_keep", F.lit(True))
+    repeated = (
+        tagged.groupBy("row_id")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_pos").alias("_first"))
+        .where(F.col("_copies") > 1)
+        .select("row_id", "_first")
+    )
+    side = bounded_broadcast(repeated, max_broadcast_rows)
     return (
-        tagged.join(keep, ["row_id", "_pos"], "left")
-        .withColumn("_repeat", F.col("_keep").isNull())
-        .drop("_keep", "_pos")
+        tagged.join(side, "row_id", "left")
+        .withColumn("_repeat", F.coalesce(F.col("_pos") != F.col("_first"), F.lit(False)))
+        .drop("_first", "_pos")
     )
 
 
