@@ -69,3 +69,16 @@ def test_bounded_pandas_export(spark, sf0001):
     engine.airline_routes(min_flights=1)
     assert len(engine.to_pandas("airline_routes", limit=7)) == 7
     assert engine.to_pandas("no_such_result") is None
+
+
+def test_delay_model_held_out_auc(spark, scratch_dir, sf01):
+    """Trained on flights before July 2024, judged on the later ones by ROC AUC."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    raw = raw_flights(spark, sf01)
+    scored = composed.delay_prediction_with(spark, raw, f"{scratch_dir}/model-{uuid.uuid4().hex[:8]}")
+    labels = raw.select("row_id", (F.col("dep_delay") > 60).cast("double").alias("label")).dropDuplicates(["row_id"])
+    judged = scored.join(labels, "row_id")
+    assert judged.count() >= 10_000
+    auc = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(judged)
+    assert auc >= 0.62, auc
