@@ -28,6 +28,7 @@ from tarmac.sources.incremental import CurrentFlightsTable
 
 # -- the stand-alone script ---------------------------------------------------------
 
+
 @dataclass
 class StrictScriptResults:
     carrier_avg_delay: DataFrame
@@ -212,8 +213,6 @@ def flights_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_flights_by_month(spark, out, CANONICAL_SCHEMA)
 
 
-
-
 # -- incremental loading ------------------------------------------------------------
 
 INCREMENTAL_LOAD_SQL = """
