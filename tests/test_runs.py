@@ -64,6 +64,16 @@ def test_delay_model_is_saved_and_reused(spark, scratch_dir, sf0001):
     assert set(ids) <= {r.row_id for r in test_rows.select("row_id").collect()}
 
 
+def test_materialize_caches_and_counts(spark, sf0001):
+    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, sf0001))
+    try:
+        assert engine.materialize() == clean(spark, sf0001).count()
+        assert engine.clean.is_cached
+    finally:
+        engine.release()
+    assert not engine.clean.is_cached
+
+
 def test_bounded_pandas_export(spark, sf0001):
     engine = FlightAnalytics.from_raw(spark, raw_flights(spark, sf0001))
     engine.airline_routes(min_flights=1)
