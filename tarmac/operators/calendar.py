@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import is_present, parse_cancelled, round_half_up
+from tarmac.functions.columns import carrier_name, is_present, parse_cancelled, round_half_up
 
 
 def year_month_trends(raw: DataFrame) -> DataFrame:
@@ -47,3 +47,31 @@ def departure_hour_profile(raw: DataFrame, threshold: float = 60) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("Dep_Hour"))
     )
+
+
+def carrier_route_month_trends(raw: DataFrame, min_flights: int = 1) -> DataFrame:
+    """Per carrier, directed route and calendar (year, month) of fl_date: flights, mean delays, cancel rate.
+
+    Rows are those passing the engine's cleaning rule; codes compare as
+    delivered text and carriers are named as in the clean table. Unlike
+    ``carrier_routes`` the years stay apart, so a route's seasonal trouble
+    shows month by month. Groups below ``min_flights`` are left out.
+    """
+    flag = parse_cancelled("cancelled")
+    rows = raw.where(is_present("dep_delay") & is_present("arr_delay") & flag.isNotNull())
+    agg = rows.groupBy(
+        F.col("op_unique_carrier").alias("Airline"),
+        F.col("origin").alias("Origin_Airport"),
+        F.col("dest").alias("Destination_Airport"),
+        F.year("fl_date").alias("Year"),
+        F.month("fl_date").alias("Month"),
+    ).agg(
+        F.count(F.lit(1)).alias("Flights"),
+        round_half_up(F.avg("dep_delay"), 2).alias("Avg_Departure_Delay"),
+        round_half_up(F.avg("arr_delay"), 2).alias("Avg_Arrival_Delay"),
+        round_half_up(F.avg(flag), 4).alias("Cancellation_Rate"),
+    )
+    return agg.where(F.col("Flights") >= min_flights).select(
+        "Airline", carrier_name("Airline").alias("Airline_Name"), "Origin_Airport", "Destination_Airport",
+        "Year", "Month", "Flights", "Avg_Departure_Delay", "Avg_Arrival_Delay", "Cancellation_Rate",
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import analyses, enrichment, profile, rankings, reports, windows
 from tarmac.operators import strict as strict_ops
+from tarmac.operators.calendar import carrier_route_month_trends as _carrier_route_month_trends
 from tarmac.operators.calendar import departure_hour_profile as _departure_hour_profile
 from tarmac.operators.calendar import year_month_trends as _year_month_trends
 from tarmac.operators.cleaning import canonical_flights, clean_flights, strict_flights
@@ -168,6 +169,10 @@ def year_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _year_month_trends(raw_flights(spark, data_dir))
 
 
+def carrier_route_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _carrier_route_month_trends(raw_flights(spark, data_dir))
+
+
 def departure_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _departure_hour_profile(raw_flights(spark, data_dir))
 

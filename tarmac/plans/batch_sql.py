@@ -405,6 +405,17 @@ WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL A
 GROUP BY floor(crs_dep_time / 100)
 """
 
+CARRIER_ROUTE_MONTH_TRENDS = f"""
+SELECT op_unique_carrier AS Airline, {_NAME_CASE} AS Airline_Name, origin AS Origin_Airport,
+       dest AS Destination_Airport, CAST(year(fl_date) AS INTEGER) AS Year, CAST(month(fl_date) AS INTEGER) AS Month,
+       count(*) AS Flights, {_r('avg(dep_delay)', 2)} AS Avg_Departure_Delay,
+       {_r('avg(arr_delay)', 2)} AS Avg_Arrival_Delay, {_r(f'avg({PARSED_CANCELLED})', 4)} AS Cancellation_Rate
+FROM flight_records
+WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
+  AND {PARSED_CANCELLED} IS NOT NULL
+GROUP BY op_unique_carrier, origin, dest, year(fl_date), month(fl_date)
+"""
+
 CARRIER_ON_TIME_RATE = _over_clean(f"""
 SELECT Airline, Airline_Name, Flown, On_Time_Arrivals,
        CASE WHEN Flown > 0 THEN {_r('On_Time_Arrivals / Flown', 4)} END AS On_Time_Rate
