@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 
 from tarmac.functions.columns import is_present, normalized_text, parse_cancelled
 
+# Names the feature set and model; a saved model is only reused under the same name.
+MODEL_VERSION = "logistic-carrier-origin-month-hour-distance-1"
 LATE_MINUTES = 60
 TRAIN_BEFORE = "2024-07-01"
 _CATEGORICAL = ["carrier", "origin", "month_of_year", "dep_hour"]
@@ -100,7 +102,13 @@ def fit_or_load(spark: SparkSession, labelled: DataFrame, model_dir: str, train_
         model = build_pipeline().fit(train)
     finally:
         train.unpersist()
-    model.write().save(model_dir)
+    try:
+        model.write().save(model_dir)
+    except Exception:
+        # Another run saved a model for the same folder first; use that one.
+        if not _saved(spark, model_dir):
+            raise
+        return PipelineModel.load(model_dir)
     return model
 
 

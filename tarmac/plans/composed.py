@@ -21,7 +21,7 @@ from tarmac.operators.cleaning import CANONICAL_SCHEMA, canonical_flights, stric
 from tarmac.operators.synthetic import generate_flights as generate
 from tarmac.plans.batch import airports_table, clean, raw_flights
 from tarmac.plans.engine import FlightAnalytics
-from tarmac.plans.workspace import scratch_path
+from tarmac.plans.workspace import scratch_path, stable_path
 from tarmac.sources import files
 from tarmac.sources.flights import FLIGHT_RECORDS_SCHEMA, RAW_FLIGHT_COLUMNS, load_flights, table_path
 from tarmac.sources.incremental import CurrentFlightsTable
@@ -269,4 +269,6 @@ def delay_prediction_with(spark: SparkSession, raw: DataFrame, model_dir: str) -
 
 
 def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_prediction_with(spark, raw_flights(spark, data_dir), scratch_path(spark, "delay_model"))
+    """Score the test period; the model for this data folder is fitted once and reused by later runs."""
+    model_dir = stable_path(spark, "delay_model", f"{data_dir.rstrip('/')}|{prediction.MODEL_VERSION}")
+    return delay_prediction_with(spark, raw_flights(spark, data_dir), model_dir)

@@ -10,6 +10,7 @@ caller must pass paths.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path ``<checkpoint root>/tarmac/<name>-<unique id>``."""
     return f"{checkpoint_root(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_path(spark: SparkSession, name: str, key: str) -> str:
+    """A folder path that is the same for the same ``name`` and ``key`` on every run.
+
+    Used for outputs that later runs should find again, such as a fitted
+    model for a given data folder.
+    """
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tarmac/{name}-{digest}"
