@@ -131,3 +131,14 @@ def test_status_stream_on_feed_tables_equals_batch(spark, work, sf0001):
     final = status.finish_windows(spark, "airport_quarter_hour_departures", source, out, q)
     expected = status.airport_quarter_hour_departures(events)
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, work):
+    source = _land(spark, f"{work}/landing", MESSAGES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = status.start_windowed(spark, "carrier_hourly_delays", source, f"{work}/t", f"{work}/ck",
+                              files_per_batch=2, partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    ops = (q.lastProgress or {}).get("stateOperators") or []
+    assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
