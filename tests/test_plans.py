@@ -67,3 +67,32 @@ def test_settings_apply_to_a_session(spark):
     apply_settings(spark, {"spark.sql.shuffle.partitions": "16"})
     assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tarmac.sources.flights import read_status_events, table_path
+    from tarmac.streaming import status
+
+    def rows(df):
+        cols = [F.col(c).cast("long") if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(str(tuple(r)) for r in df.select(*cols).collect())
+
+    def all_results():
+        events = read_status_events(spark, table_path(sf0001, "flight_status_events"))
+        return [
+            rows(status.carrier_hourly_delays(events)),
+            rows(status.airport_quarter_hour_departures(events)),
+            rows(batch.delivery_lag_profile(spark, sf0001)),
+            rows(batch.year_month_trends(spark, sf0001)),
+        ]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = all_results()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert all_results() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
