@@ -17,7 +17,8 @@ from tarmac.operators.calendar import departure_hour_profile as _departure_hour_
 from tarmac.operators.calendar import year_month_trends as _year_month_trends
 from tarmac.operators.cleaning import canonical_flights, clean_flights, strict_flights
 from tarmac.plans.engine import FlightAnalytics
-from tarmac.sources.flights import read_airports, read_flight_records, table_path
+from tarmac.streaming.reconcile import delay_estimate_accuracy as _delay_estimate_accuracy
+from tarmac.sources.flights import read_airports, read_flight_records, read_status_events, table_path
 from tarmac.sources.incremental import correction_profile as _correction_profile
 
 
@@ -169,6 +170,10 @@ def year_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _year_month_trends(raw_flights(spark, data_dir))
 
 
+def delay_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delay_estimate_accuracy(read_status_events(spark, table_path(data_dir, "flight_status_events")))
+
+
 def carrier_route_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _carrier_route_month_trends(raw_flights(spark, data_dir))
 

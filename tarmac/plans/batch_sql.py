@@ -416,6 +416,22 @@ WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL A
 GROUP BY op_unique_carrier, origin, dest, year(fl_date), month(fl_date)
 """
 
+DELAY_ESTIMATE_ACCURACY = """
+WITH m AS (
+  SELECT DISTINCT event_id, fl_date, carrier, flight_number, origin, upper(trim(status)) AS status,
+         delay_minutes, event_time
+  FROM flight_status_events),
+f AS (
+  SELECT fl_date, carrier, flight_number, origin,
+         arg_max(delay_minutes, (event_time, event_id)) FILTER (WHERE status = 'DELAYED' AND delay_minutes IS NOT NULL) AS estimate,
+         arg_max(delay_minutes, (event_time, event_id)) FILTER (WHERE status = 'DEPARTED' AND delay_minutes IS NOT NULL) AS actual
+  FROM m GROUP BY fl_date, carrier, flight_number, origin)
+SELECT carrier, origin, count(*) AS Flights, avg(actual - estimate) AS Mean_Error,
+       avg(abs(actual - estimate)) AS Mean_Abs_Error
+FROM f WHERE estimate IS NOT NULL AND actual IS NOT NULL
+GROUP BY carrier, origin
+"""
+
 CARRIER_ON_TIME_RATE = _over_clean(f"""
 SELECT Airline, Airline_Name, Flown, On_Time_Arrivals,
        CASE WHEN Flown > 0 THEN {_r('On_Time_Arrivals / Flown', 4)} END AS On_Time_Rate

@@ -44,3 +44,33 @@ def reconcile_status(current_flights: DataFrame, latest_status: DataFrame) -> Da
         F.when(usable, stream_d - feed_d).alias("dep_delay_diff"),
         (delays_agree & flags_agree).alias("agrees"),
     )
+
+
+def delay_estimate_accuracy(events: DataFrame) -> DataFrame:
+    """Per carrier and origin: how far each flight's last DELAYED estimate was from its DEPARTED delay.
+
+    Messages are deduplicated on event_id and statuses normalised; for each
+    flight the last DELAYED and the last DEPARTED message (by event time,
+    then event id) with a delay are taken, and flights having both are
+    compared. Two aggregates: per flight, then per carrier and origin; both
+    combine map-side, so a busy flight or airport never lands whole in one
+    task.
+    """
+    msgs = events.select(
+        "event_id", "fl_date", "carrier", "flight_number", "origin", "delay_minutes", "event_time",
+        normalized_text("status").alias("status"),
+    ).dropDuplicates(["event_id"]).where(F.col("delay_minutes").isNotNull())
+    order = F.struct("event_time", "event_id")
+
+    def last_of(status: str) -> F.Column:
+        return F.max_by(F.col("delay_minutes"), F.when(F.col("status") == status, order))
+
+    per_flight = msgs.groupBy("fl_date", "carrier", "flight_number", "origin").agg(
+        last_of("DELAYED").alias("estimate"), last_of("DEPARTED").alias("actual")
+    ).where(F.col("estimate").isNotNull() & F.col("actual").isNotNull())
+    error = F.col("actual") - F.col("estimate")
+    return per_flight.groupBy("carrier", "origin").agg(
+        F.count(F.lit(1)).alias("Flights"),
+        F.avg(error).alias("Mean_Error"),
+        F.avg(F.abs(error)).alias("Mean_Abs_Error"),
+    )

@@ -67,6 +67,7 @@ BATCH_JOBS = {
     "DELIVERY_LAG_PROFILE": batch.delivery_lag_profile,
     "CORRECTION_PROFILE": batch.correction_profile,
     "CARRIER_ROUTE_MONTH_TRENDS": batch.carrier_route_month_trends,
+    "DELAY_ESTIMATE_ACCURACY": batch.delay_estimate_accuracy,
     "STRICT_SCRIPT_RUN": composed.strict_script_run,
     "QUICK_START_REPORT": composed.quick_start_report,
     "DASHBOARD_REFRESH": composed.dashboard_refresh,
