@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from tarmac.plans.workspace import scratch_path
 
 BLOCK_BYTES = 1 << 20
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -82,21 +86,54 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, combine: np.ufunc = np.add)
     return out
 
 
+class Words(NamedTuple):
+    """The words of a block of texts, one array entry each."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    #: the text that holds the word
+    rows: np.ndarray
+    #: the word's first eight bytes; the bytes of what follows, if it is shorter
+    beginnings: np.ndarray
+    #: a hash of the word's length and its first and last eight bytes
+    keys: np.ndarray
+
+
+def find_words(block: np.ndarray, bounds: np.ndarray) -> Words:
+    """Runs of letters and digits, with A-Z in lower case; every non-ASCII byte counts as a letter."""
+    text = np.concatenate([_LOWER[block], np.zeros(8, np.uint8)])
+    inside = np.zeros(len(block) + 2, bool)
+    inside[1:-1] = _IN_WORD[text[:-8]]
+    edge = np.zeros(len(block) + 1, bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
+    lengths = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1 - starts
+    windows = np.ndarray(len(block) + 1, "<u8", text.data, strides=(1,))
+    beginnings = windows[starts]
+    first = beginnings & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64))
+    last = windows[np.maximum(starts + lengths - 8, starts)] * (lengths > 8)
+    keys = first + (last + lengths.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    return Words(starts, lengths, rows, beginnings, keys * np.uint64(0x9E3779B97F4A7C15))
+
+
 def score_texts(
     docs: DataFrame, text: str, columns: list[str], score: Callable[[pa.Array], dict[str, pa.Array]], schema: str
 ) -> DataFrame:
     """Add to ``columns`` what ``score`` makes of each Arrow batch of texts; ``schema`` describes the added columns."""
+    sent = columns if text in columns else [*columns, text]
+    at = sent.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = score(batch.column(len(columns)))
+            made = score(batch.column(at))
             names = [f"c{i}" for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], *made.values()], [*names, *made])
 
-    kept = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(columns)), F.col(text).cast("string").alias("text"))
+    kept = docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(sent)))
     types = ", ".join(f"c{i} {kept.schema[i].dataType.simpleString()}" for i in range(len(columns)))
     out = kept.mapInArrow(run, f"{types}, {schema}")
-    return out.withColumnsRenamed({f"c{i}": c for i, c in enumerate(columns)})
+    return out.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(columns)), *out.columns[len(columns) :])
 
 
 def learning_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:

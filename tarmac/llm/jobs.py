@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, quality, simhash, toxicity
-from tarmac.llm.batches import remainder
+from tarmac.llm import decontaminate, language, licences, lines, packing, quality, search, simhash, toxicity
+from tarmac.llm.batches import remainder, stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +54,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(_labelled(spark, data_dir, "quality", 3, 1), "text", "quality", "doc_id")
     scored = quality.score_quality(docs, model, "text", ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return search.top_k(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a copy of a benchmark item, with the item and how well they align."""
+    items = table(spark, data_dir, "benchmark")
+    return decontaminate.contaminated(table(spark, data_dir, "documents"), "doc_id", "text", items, "item_id", "text")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence that a document states, with the passage that states it."""
+    return licences.find_licences(table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many those were."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, "doc_id", "text", "lines_removed")
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2048 ids.
+
+    ``tokenizer`` is a byte-level BPE definition; by default ``byte_bpe_50k.json`` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(stored(packing.tokenized_pieces(docs, "doc_id", "text", tokenizer), "pieces"), "doc_id")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenised and packed."""
+    return pack_documents(table(spark, data_dir, "documents"))

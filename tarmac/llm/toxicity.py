@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import byte_blocks, learning_sample, score_texts, text_bytes
+from tarmac.llm.batches import byte_blocks, find_words, learning_sample, score_texts, text_bytes
 
 #: lengths in bytes of the word beginnings that pattern voters look at; 0 stands for whole words
 BEGINNINGS = (0, 4, 5, 6, 7)
@@ -25,9 +25,6 @@ EVIDENCE = 16.0
 #: correlations below this are taken for chance
 LEAST_CORRELATION = 0.2
 LABEL_ERROR = 0.03
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 @dataclass
@@ -38,32 +35,15 @@ class ToxicityModel:
 
 
 def word_keys(block: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of voter, the keys of the words it looks at and the row of each word.
-
-    A whole word's key covers its length and its first and last eight bytes.
-    """
-    text = _LOWER[block]
-    inside = np.zeros(len(text) + 1, bool)
-    inside[:-1] = _IN_WORD[text]
-    edge = np.zeros(len(text) + 1, bool)
-    edge[bounds] = True
-    starts = np.flatnonzero(inside[:-1] & (edge[:-1] | ~np.concatenate([[False], inside[:-2]])))
-    ends = np.flatnonzero(inside[:-1] & (edge[1:] | ~inside[1:])) + 1
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    windows = np.ndarray(len(text), "<u8", padded.data, strides=(1,)) if len(text) else np.zeros(0, np.uint64)
-    words = windows[starts]
-    lengths = ends - starts
+    """For each kind of voter, the keys of the words it looks at and the row of each word."""
+    words = find_words(block, bounds)
     for n in BEGINNINGS:
         if n:
-            chosen = lengths >= n
-            keys = (words[chosen] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n)
+            chosen = words.lengths >= n
+            keys = (words.beginnings[chosen] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n)
+            yield keys * np.uint64(0x9E3779B97F4A7C15), words.rows[chosen]
         else:
-            chosen = slice(None)
-            first = words & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64))
-            last = windows[np.maximum(ends - 8, starts)] * (lengths > 8)
-            keys = first + (last + lengths.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        yield keys * np.uint64(0x9E3779B97F4A7C15), rows[chosen]
+            yield words.keys, words.rows
 
 
 def _find_voters(sample: DataFrame, toxic: int, clean: int, most: int) -> np.ndarray:
