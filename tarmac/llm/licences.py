@@ -2,7 +2,8 @@
 
 A passage is compared with licence templates by the Dice coefficient of their
 sets of word pairs. How large a passage's set is tells which templates can
-reach the threshold at all, and only those are compared.
+reach the threshold at all, and only those are compared. Texts without any
+telling word of a template are passed over.
 """
 
 from __future__ import annotations
@@ -59,13 +60,24 @@ def _once(value: Column, name: str) -> Column:
 
 
 def _pairs(words: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring words."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b)))
 
 
-def _template_pairs(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def _telling_words(words: list[str], least: float) -> set[str]:
+    """Words of a template of which every passage that reaches ``least`` has one at least.
+
+    Such a passage can lack only so many of the template's pairs. The chosen words, long and
+    frequent ones first, take part in more pairs than that.
+    """
+    pairs = set(zip(words, words[1:]))
+    lacking = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+    chosen: set[str] = set()
+    while sum(not chosen.isdisjoint(p) for p in pairs) <= lacking:
+        rest = set(words) - chosen
+        chosen.add(max(rest, key=lambda w: (len(w) > 4, sum(w in p and chosen.isdisjoint(p) for p in pairs), len(w), w)))
+    return chosen
 
 
 def find_licences(docs: DataFrame, key: str, text: str, least: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -76,19 +88,26 @@ def find_licences(docs: DataFrame, key: str, text: str, least: float = 0.8, temp
     licence's templates with a passage, ``least`` or more, and ``passage`` the first such
     passage in order of text, in lower case and without punctuation. Texts that are null, or have fewer than two words, state nothing.
     """
-    rows = [
-        (name, pairs, size) for name, wording in templates if (pairs := _template_pairs(wording))
-        for size in range(math.ceil(len(pairs) * least / (2 - least) - 1e-9), int(len(pairs) * (2 - least) / least + 1e-9) + 1)
-    ]
-    known = docs.sparkSession.createDataFrame(rows, "licence string, template array<string>, size int")
-    smallest = min((size for *_, size in rows), default=0)
-    clean = F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}\n]+", " ")
-    plain = docs.select(F.col(key).alias("key"), _once(clean, "text")).where("text is not null")
+    spark = docs.sparkSession
+    split = [(name, re.findall(r"[^\W_]+", wording.lower())) for name, wording in templates]
+    split = [(number, name, words) for number, (name, words) in enumerate(split) if len(words) > 1]
+    known = spark.createDataFrame(split, "template int, licence string, words array<string>")
+    known = known.select("licence", _pairs(F.col("words")).alias("template"))
+    fewest = F.ceil(F.size("template") * (least / (2 - least)) - 1e-9)
+    most = F.floor(F.size("template") * ((2 - least) / least) + 1e-9)
+    known = known.withColumn("size", F.explode(F.sequence(fewest.cast("int"), most.cast("int"))))
+    smallest, largest = known.agg(F.min("size"), F.max("size")).first()
+
+    telling = "|".join(sorted(set().union(*(_telling_words(words, least) for *_, words in split))))
+    lower = docs.select(F.col(key).alias("key"), _once(F.lower(F.col(text).cast("string")), "text"))
+    lower = lower.where(F.col("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"))
+    plain = lower.select("key", _once(F.regexp_replace("text", r"[^\p{L}\p{N}\n]+", " "), "text"))
     passages = plain.select("key", F.explode(F.array_distinct(F.concat(
         F.split("text", "\n"), F.split("text", r"\n ?\n"), F.array("text")))).alias("passage"))
     passages = passages.select("key", "passage", _once(F.split(F.trim("passage"), "[ \n]+"), "words"))
-    passages = passages.where(F.size("words") > smallest).select("key", "passage", _once(_pairs(F.col("words")), "pairs"))
-    passages = passages.withColumn("size", F.size("pairs"))
+    # a passage has no fewer distinct pairs than distinct words but one
+    passages = passages.where((F.size("words") > smallest) & (F.size(F.array_distinct("words")) <= largest + 1))
+    passages = passages.select("key", "passage", _once(_pairs(F.col("words")), "pairs")).withColumn("size", F.size("pairs"))
     both = passages.join(F.broadcast(known), "size")
     dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("size") + F.size("template"))
     found = both.select("key", "licence", dice.alias("score"), "passage").where(F.col("score") >= least)
