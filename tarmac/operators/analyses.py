@@ -170,7 +170,7 @@ def delay_quantiles(
     probabilities: tuple[float, ...] = (0.5, 0.75, 0.95),
     relative_error: float = 0.01,
 ) -> DataFrame:
-    """Overall departure-delay quantiles, one row per probability.
+    """Overall departure-delay quantiles, one row per probability; null without flights.
 
     One ``percentile_approx`` pass with accuracy ``1 / relative_error``; the
     answer stays a DataFrame (no driver round trip).
@@ -178,12 +178,8 @@ def delay_quantiles(
     accuracy = max(1, int(round(1.0 / relative_error)))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     q = clean.agg(F.percentile_approx(DEP, list(probabilities), accuracy).alias("q"))
-    return q.select(
-        F.explode(F.arrays_zip(probs.alias("probability"), F.col("q").alias("quantile"))).alias("z")
-    ).select(
-        F.col("z.probability").cast("double").alias("probability"),
-        F.col("z.quantile").cast("double").alias("quantile"),
-    )
+    each = q.select("q", F.posexplode(probs).alias("place", "probability"))
+    return each.select("probability", F.col("q")[F.col("place")].cast("double").alias("quantile"))
 
 
 def delay_cost(clean: DataFrame, cost_per_minute: float = 150) -> DataFrame:
@@ -284,15 +280,16 @@ def carrier_scorecard(clean: DataFrame, threshold: float = 60, cost_per_minute:
     return per.withColumn("Punctuality_Rank", F.rank().over(Window.orderBy("Avg_Departure_Delay")))
 
 
-def carrier_on_time_rate(clean: DataFrame, within_minutes: float = 15) -> DataFrame:
+def carrier_on_time_rate(flights: DataFrame, within_minutes: float = 15) -> DataFrame:
     """Per carrier: flown flights, arrivals less than ``within_minutes`` late, and their share.
 
-    Flown means Cancelled = 0; the rate is null for a carrier with no flown
-    flight. Ordered by rate descending, then Airline.
+    ``flights`` are canonical flights. Flown means Cancelled = 0, with or without
+    delays; an unknown arrival delay is not on time. The rate is null for a carrier with
+    no flown flight. Ordered by rate descending, then Airline.
     """
     flown = F.col("Cancelled") == 0
     on_time = flown & (F.col(ARR) < F.lit(float(within_minutes)))
-    agg = clean.groupBy("Airline", "Airline_Name").agg(
+    agg = flights.where(F.col("Cancelled").isNotNull()).groupBy("Airline", "Airline_Name").agg(
         F.count(F.when(flown, F.lit(1))).alias("Flown"),
         F.count(F.when(on_time, F.lit(1))).alias("On_Time_Arrivals"),
     )

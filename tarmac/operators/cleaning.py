@@ -9,7 +9,7 @@ filters and the column pruning of any later step down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,13 +60,21 @@ def canonical_flights(raw: DataFrame) -> DataFrame:
     return raw.select(*cols).withColumn("Airline_Name", carrier_name("Airline"))
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
+def usable(dep_delay: str, arr_delay: str, cancelled: Column, keep_cancelled: bool = False) -> Column:
+    """Whether a row has both delays and the cancelled flag; with ``keep_cancelled`` cancelled flights need no delays."""
+    delays = is_present(dep_delay) & is_present(arr_delay)
+    return cancelled.isNotNull() & ((delays | (cancelled == 1)) if keep_cancelled else delays)
+
+
+def clean_flights(raw: DataFrame, keep_cancelled: bool = False) -> DataFrame:
     """The engine's cleaning: canonical columns, rows with both delays and the flag.
 
     A row is dropped when Departure_Delay, Arrival_Delay or Cancelled is null
-    or NaN; nothing else is checked, so null keys stay as their own groups.
+    or NaN; nothing else is checked, so null keys stay as their own groups. Most cancelled
+    flights have no delays and are dropped with them, which makes cancellation rates low;
+    ``keep_cancelled`` keeps them.
     """
-    keep = is_present("Departure_Delay") & is_present("Arrival_Delay") & F.col("Cancelled").isNotNull()
+    keep = usable("Departure_Delay", "Arrival_Delay", F.col("Cancelled"), keep_cancelled)
     return canonical_flights(raw).where(keep)
 
 

@@ -1,10 +1,8 @@
 """Joins of flights with the airport lookup.
 
-The airport lookup is small and does not grow with the flights, but its size
-is still checked before it is broadcast: ``lookup_join`` counts the lookup
-rows (a cheap action on a small table) and broadcasts only under a row bound;
-above it the join falls back to a shuffle join, where adaptive execution
-splits any skewed partition (a hub airport holds a tenth of all flights).
+The joins carry no hint: Spark broadcasts the lookup while it is small and
+otherwise shuffles both sides, where adaptive execution splits a skewed
+partition (a hub airport holds a tenth of all flights).
 """
 
 from __future__ import annotations
@@ -12,23 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` as is.
-
-    ``fits`` passes an answer already known from ``fits_broadcast``.
-    """
-    if fits is None:
-        fits = fits_broadcast(lookup, max_rows)
-    return F.broadcast(lookup) if fits else lookup
-
 
 def _airport_side(airports: DataFrame, prefix: str, region: str) -> DataFrame:
     return airports.select(
@@ -40,16 +21,15 @@ def _airport_side(airports: DataFrame, prefix: str, region: str) -> DataFrame:
     )
 
 
-def airport_enrichment(clean: DataFrame, airports: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def airport_enrichment(clean: DataFrame, airports: DataFrame) -> DataFrame:
     """Attach origin and destination airport attributes to every clean flight.
 
     Left joins on the exact code: no flight is dropped or multiplied (the
     lookup has one row per code), and an unknown or null code leaves its
     attributes null.
     """
-    fits = fits_broadcast(airports, max_broadcast_rows)
-    origin = bounded_broadcast(_airport_side(airports, "Origin", "Region"), fits=fits)
-    dest = bounded_broadcast(_airport_side(airports, "Dest", "Region"), fits=fits)
+    origin = _airport_side(airports, "Origin", "Region")
+    dest = _airport_side(airports, "Dest", "Region")
     flights = clean.select("Airline", "Origin_Airport", "Destination_Airport", "Departure_Delay", "Arrival_Delay")
     joined = flights.join(origin, F.col("Origin_Airport") == F.col("_Origin_code"), "left").join(
         dest, F.col("Destination_Airport") == F.col("_Dest_code"), "left"
@@ -61,7 +41,7 @@ def airport_enrichment(clean: DataFrame, airports: DataFrame, max_broadcast_rows
     )
 
 
-def airport_delay_balance(clean: DataFrame, airports: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def airport_delay_balance(clean: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airport code: departures and arrivals side by side, with the airport's name.
 
     Each flight is split into its departure side and its arrival side with
@@ -81,10 +61,7 @@ def airport_delay_balance(clean: DataFrame, airports: DataFrame, max_broadcast_r
         F.count(F.when(~dep, F.lit(1))).alias("Arrivals"),
         F.avg(F.when(~dep, F.col("delay"))).alias("Avg_Arrival_Delay"),
     )
-    names = bounded_broadcast(
-        airports.select(F.col("airport_code").alias("_code"), F.col("airport_name").alias("Airport_Name")),
-        max_broadcast_rows,
-    )
+    names = airports.select(F.col("airport_code").alias("_code"), F.col("airport_name").alias("Airport_Name"))
     return per_code.join(names, F.col("Airport") == F.col("_code"), "left").select(
         "Airport", "Airport_Name", "Departures", "Avg_Departure_Delay", "Arrivals", "Avg_Arrival_Delay"
     )

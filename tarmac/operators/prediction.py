@@ -10,6 +10,8 @@ the training partitions), and scoring is a per-row map with no shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -84,31 +86,33 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, numeric, scaler, features, model])
 
 
-def _saved(spark: SparkSession, model_dir: str) -> bool:
+def _saved(spark: SparkSession, model_dir: str) -> PipelineModel | None:
+    """The first completely saved model of a folder."""
     try:
-        spark.read.text(f"{model_dir}/metadata").limit(1).collect()
-        return True
+        ready = spark.read.schema("model string").json(f"{model_dir}/ready").agg(F.min("model")).first()[0]
     except AnalysisException:
-        return False
+        return None
+    return PipelineModel.load(f"{model_dir}/{ready}") if ready else None
 
 
 def fit_or_load(spark: SparkSession, labelled: DataFrame, model_dir: str, train_before: str = TRAIN_BEFORE) -> PipelineModel:
-    """Load the model saved at ``model_dir``, or fit it on flights before ``train_before`` and save it."""
-    if _saved(spark, model_dir):
-        return PipelineModel.load(model_dir)
+    """Load the model saved at ``model_dir``, or fit it on flights before ``train_before`` and save it.
+
+    Each save goes to a folder of its own, which is listed in ``ready`` once it is complete,
+    so a stopped save is never loaded and does not block later ones.
+    """
+    saved = _saved(spark, model_dir)
+    if saved is not None:
+        return saved
     # The training rows are cached for the optimiser's passes, then released.
     train = labelled.where(F.col("fl_date") < F.lit(train_before).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = build_pipeline().fit(train)
     finally:
         train.unpersist()
-    try:
-        model.write().save(model_dir)
-    except Exception:
-        # Another run saved a model for the same folder first; use that one.
-        if not _saved(spark, model_dir):
-            raise
-        return PipelineModel.load(model_dir)
+    name = f"model-{uuid.uuid4().hex}"
+    model.write().save(f"{model_dir}/{name}")
+    spark.createDataFrame([(name,)], "model string").write.mode("append").json(f"{model_dir}/ready")
     return model
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import finite_or_null, known_carrier, parse_cancelled
-from tarmac.operators.enrichment import MAX_BROADCAST_ROWS, bounded_broadcast
 
 
 def table_shape(**stages: DataFrame) -> DataFrame:
@@ -84,16 +83,15 @@ CHECK_NAMES = [
 ]
 
 
-def flag_repeats(raw: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def flag_repeats(raw: DataFrame) -> DataFrame:
     """Add ``_repeat``: true on every copy of a row_id except one.
 
     Rows sharing a row_id are identical, so which copy stays does not
     matter. Each row gets a position id from its input partition. The
     repeated row_ids and their smallest position come from one aggregate
     (partial aggregation collapses even a row_id holding a third of all rows
-    to one row per task), so that list has one row per repeated id. When a
-    size check allows, it is broadcast and the raw rows are flagged where
-    they are, without being shuffled; above the bound it is a shuffle join on
+    to one row per task), so that list has one row per repeated id. Spark
+    broadcasts it while it is small; otherwise both sides are shuffled by
     row_id, where adaptive execution splits a hot row_id's partition.
     """
     tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
@@ -103,9 +101,8 @@ def flag_repeats(raw: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -
         .where(F.col("_copies") > 1)
         .select("row_id", "_first")
     )
-    side = bounded_broadcast(repeated, max_broadcast_rows)
     return (
-        tagged.join(side, "row_id", "left")
+        tagged.join(repeated, "row_id", "left")
         .withColumn("_repeat", F.coalesce(F.col("_pos") != F.col("_first"), F.lit(False)))
         .drop("_first", "_pos")
     )
@@ -170,14 +167,6 @@ def summary_from_annotated(annotated: DataFrame) -> DataFrame:
     )
 
 
-def split_by_quality(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows unchanged, failing rows with ``failed_checks``)."""
-    annotated = annotate_quality(raw)
-    passing = annotated.where(F.size("failed_checks") == 0).drop("failed_checks")
-    failing = annotated.where(F.size("failed_checks") > 0)
-    return passing, failing
-
-
 def delivery_lag_profile(raw: DataFrame, late_days: int = 5) -> DataFrame:
     """Per UTC ingest date: rows delivered, rows arriving ``late_days`` or more after their flight date,
     and the mean and largest lag in days.

@@ -22,7 +22,6 @@ from tarmac.functions.lookups import (
     DEFAULT_DELAY_PROFILE,
     SEASON_FACTORS,
 )
-from tarmac.operators.enrichment import bounded_broadcast
 
 DEFAULT_ROWS = 100_000
 DEFAULT_SEED = 42
@@ -112,7 +111,7 @@ def generate_flights(spark: SparkSession, airports: DataFrame, n: int = DEFAULT_
         F.when(F.col("cancelled") == 1, long_delay(11)).otherwise(F.col("_dep_flown")).alias("dep_delay"),
         F.when(F.col("cancelled") == 1, long_delay(12)).otherwise(flown_arr).alias("arr_delay"),
     )
-    lookup = bounded_broadcast(indexed)
+    lookup = indexed
     o = lookup.select(F.col("idx").alias("_o"), F.col("code").alias("origin"), F.col("city").alias("origin_city_name"),
                       F.col("state").alias("origin_state_nm"))
     d = lookup.select(F.col("idx").alias("_d"), F.col("code").alias("dest"), F.col("city").alias("dest_city_name"),

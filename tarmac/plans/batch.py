@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import analyses, enrichment, profile, rankings, reports, windows
 from tarmac.operators import strict as strict_ops
+from tarmac.operators.calendar import carrier_punctual_streaks as _carrier_punctual_streaks
 from tarmac.operators.calendar import carrier_route_month_trends as _carrier_route_month_trends
 from tarmac.operators.calendar import departure_hour_profile as _departure_hour_profile
 from tarmac.operators.calendar import year_month_trends as _year_month_trends
 from tarmac.operators.cleaning import canonical_flights, clean_flights, strict_flights
 from tarmac.plans.engine import FlightAnalytics
+from tarmac.plans.workspace import scratch_path
 from tarmac.streaming.reconcile import delay_estimate_accuracy as _delay_estimate_accuracy
 from tarmac.sources.flights import read_airports, read_flight_records, read_status_events, table_path
 from tarmac.sources.incremental import correction_profile as _correction_profile
@@ -89,15 +91,13 @@ def worst_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build clean flights once, run the eight analyses on them, report each result's row count.
-
-    The clean DataFrame is shared by all eight plans but not cached: each
-    analysis reads only its own few columns from Parquet with the cleaning
-    filters pushed into the scan, which measured faster than writing and
-    re-reading a cache of all thirteen columns.
-    """
-    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir))
-    engine.run_all()
+    """Build clean flights once, run and store the eight analyses, report each stored result's row count."""
+    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir), persist=True)
+    try:
+        engine.run_all()
+        engine.write_results(scratch_path(spark, "engine_results"))
+    finally:
+        engine.release()
     return engine.result_row_counts()
 
 
@@ -178,12 +178,16 @@ def carrier_route_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _carrier_route_month_trends(raw_flights(spark, data_dir))
 
 
+def carrier_punctual_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _carrier_punctual_streaks(raw_flights(spark, data_dir))
+
+
 def departure_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _departure_hour_profile(raw_flights(spark, data_dir))
 
 
 def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.carrier_on_time_rate(clean(spark, data_dir))
+    return analyses.carrier_on_time_rate(canonical_flights(raw_flights(spark, data_dir)))
 
 
 # -- top-k slices ---------------------------------------------------------------

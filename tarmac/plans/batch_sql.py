@@ -396,23 +396,23 @@ GROUP BY year(fl_date), month(fl_date)
 
 DEPARTURE_HOUR_PROFILE = f"""
 SELECT CAST(floor(crs_dep_time / 100) AS INTEGER) AS Dep_Hour, count(*) AS Flights,
-       {_r('avg(dep_delay)', 2)} AS Avg_Departure_Delay,
-       {_r('avg(CASE WHEN dep_delay > 60 THEN 1.0 ELSE 0.0 END)', 4)} AS High_Delay_Share,
+       {_r('avg(dep_delay) FILTER (WHERE NOT isnan(dep_delay))', 2)} AS Avg_Departure_Delay,
+       {_r('avg(CASE WHEN dep_delay > 60 THEN 1.0 ELSE 0.0 END) FILTER (WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay))', 4)} AS High_Delay_Share,
        {_r(f'avg({PARSED_CANCELLED})', 4)} AS Cancellation_Rate
 FROM flight_records
-WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
-  AND {PARSED_CANCELLED} IS NOT NULL
+WHERE {PARSED_CANCELLED} = 1 OR ({PARSED_CANCELLED} IS NOT NULL AND dep_delay IS NOT NULL AND NOT isnan(dep_delay)
+  AND arr_delay IS NOT NULL AND NOT isnan(arr_delay))
 GROUP BY floor(crs_dep_time / 100)
 """
 
 CARRIER_ROUTE_MONTH_TRENDS = f"""
 SELECT op_unique_carrier AS Airline, {_NAME_CASE} AS Airline_Name, origin AS Origin_Airport,
        dest AS Destination_Airport, CAST(year(fl_date) AS INTEGER) AS Year, CAST(month(fl_date) AS INTEGER) AS Month,
-       count(*) AS Flights, {_r('avg(dep_delay)', 2)} AS Avg_Departure_Delay,
-       {_r('avg(arr_delay)', 2)} AS Avg_Arrival_Delay, {_r(f'avg({PARSED_CANCELLED})', 4)} AS Cancellation_Rate
+       count(*) AS Flights, {_r('avg(dep_delay) FILTER (WHERE NOT isnan(dep_delay))', 2)} AS Avg_Departure_Delay,
+       {_r('avg(arr_delay) FILTER (WHERE NOT isnan(arr_delay))', 2)} AS Avg_Arrival_Delay, {_r(f'avg({PARSED_CANCELLED})', 4)} AS Cancellation_Rate
 FROM flight_records
-WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
-  AND {PARSED_CANCELLED} IS NOT NULL
+WHERE {PARSED_CANCELLED} = 1 OR ({PARSED_CANCELLED} IS NOT NULL AND dep_delay IS NOT NULL AND NOT isnan(dep_delay)
+  AND arr_delay IS NOT NULL AND NOT isnan(arr_delay))
 GROUP BY op_unique_carrier, origin, dest, year(fl_date), month(fl_date)
 """
 
@@ -432,13 +432,34 @@ FROM f WHERE estimate IS NOT NULL AND actual IS NOT NULL
 GROUP BY carrier, origin
 """
 
-CARRIER_ON_TIME_RATE = _over_clean(f"""
+CARRIER_ON_TIME_RATE = f"""
 SELECT Airline, Airline_Name, Flown, On_Time_Arrivals,
        CASE WHEN Flown > 0 THEN {_r('On_Time_Arrivals / Flown', 4)} END AS On_Time_Rate
-FROM (SELECT Airline, Airline_Name, count(*) FILTER (WHERE Cancelled = 0) AS Flown,
-             count(*) FILTER (WHERE Cancelled = 0 AND Arrival_Delay < 15) AS On_Time_Arrivals
-      FROM clean GROUP BY Airline, Airline_Name) g
-""")
+FROM (SELECT op_unique_carrier AS Airline, {_NAME_CASE} AS Airline_Name,
+             count(*) FILTER (WHERE {PARSED_CANCELLED} = 0) AS Flown,
+             count(*) FILTER (WHERE {PARSED_CANCELLED} = 0 AND arr_delay < 15) AS On_Time_Arrivals
+      FROM flight_records WHERE {PARSED_CANCELLED} IS NOT NULL GROUP BY op_unique_carrier) g
+"""
+
+CARRIER_PUNCTUAL_STREAKS = f"""
+WITH days AS (
+  SELECT op_unique_carrier, fl_date, avg(dep_delay) < 15 AS punctual
+  FROM flight_records
+  WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
+    AND {PARSED_CANCELLED} IS NOT NULL
+  GROUP BY op_unique_carrier, fl_date),
+runs AS (
+  SELECT op_unique_carrier, count(*) AS n, min(fl_date) AS a, max(fl_date) AS b
+  FROM (SELECT op_unique_carrier, fl_date,
+               fl_date - CAST(row_number() OVER (PARTITION BY op_unique_carrier ORDER BY fl_date) AS INTEGER) AS run
+        FROM days WHERE punctual)
+  GROUP BY op_unique_carrier, run),
+best AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY op_unique_carrier ORDER BY n DESC, a) = 1)
+SELECT c.op_unique_carrier AS Airline, {_NAME_CASE.replace('op_unique_carrier', 'c.op_unique_carrier')} AS Airline_Name,
+       coalesce(n, 0) AS streak_days, a AS first_date, b AS last_date
+FROM (SELECT DISTINCT op_unique_carrier FROM days) c
+LEFT JOIN best ON best.op_unique_carrier IS NOT DISTINCT FROM c.op_unique_carrier
+"""
 
 # -- strict script -------------------------------------------------------------
 CARRIER_AVG_DELAY = _over_strict(

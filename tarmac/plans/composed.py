@@ -8,7 +8,7 @@ session's shared checkpoint folder (``tarmac.plans.workspace``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,14 +57,28 @@ def strict_script(strict: DataFrame) -> StrictScriptResults:
 
 def strict_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The script's final table: carrier mean delay joined with cancel rate, worst first."""
-    return strict_script(strict_flights(raw_flights(spark, data_dir))).worst_carriers
+    return strict_script_to(spark, strict_flights(raw_flights(spark, data_dir)), scratch_path(spark, "strict_script"))
+
+
+def strict_script_to(spark: SparkSession, strict: DataFrame, output_dir: str) -> DataFrame:
+    """Write the script's seven results as tables of their names, from flights cleaned once; return the last."""
+    strict = strict.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = strict_script(strict)
+        for field in fields(results):
+            getattr(results, field.name).write.mode("errorifexists").parquet(f"{output_dir}/{field.name}")
+    finally:
+        strict.unpersist()
+    return spark.read.schema(results.worst_carriers.schema).parquet(f"{output_dir}/worst_carriers")
 
 
 # -- the demo run ----------------------------------------------------------------------
 
 def quick_start(engine: FlightAnalytics) -> dict[str, DataFrame]:
     """Every engine analysis, its top-k slices, the stored-result row counts and key findings."""
-    out = engine.run_all()
+    out = {name: engine.result(name) for name in engine.ANALYSES}
+    if None in out.values():
+        out = engine.run_all()
     bench, airports, months = out["airline_benchmark"], out["airport_analysis"], out["best_travel_months"]
     out.update(
         most_punctual_carriers=rankings.most_punctual_carriers(bench),
@@ -82,9 +96,23 @@ def quick_start(engine: FlightAnalytics) -> dict[str, DataFrame]:
 
 
 def quick_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demo's one row of key findings."""
-    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, data_dir))
-    return quick_start(engine)["key_findings"]
+    """The demo's one row of key findings; every other output is stored as a table beside it."""
+    return quick_start_to(spark, raw_flights(spark, data_dir), scratch_path(spark, "quick_start"))
+
+
+def quick_start_to(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
+    """Write every output of the demo as a table of its name, from flights cleaned once; return the key findings."""
+    engine = FlightAnalytics.from_raw(spark, raw, persist=True)
+    try:
+        engine.run_all()
+        engine.write_results(output_dir)
+    finally:
+        engine.release()
+    written = quick_start(engine)
+    for name, table in written.items():
+        if name not in engine.ANALYSES:
+            table.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+    return spark.read.schema(written["key_findings"].schema).parquet(f"{output_dir}/key_findings")
 
 
 # -- the dashboard refresh ------------------------------------------------------------
@@ -157,18 +185,25 @@ def flight_quality_checks_to(spark: SparkSession, raw: DataFrame, output_dir: st
         F.when(failed, F.col("failed_checks")).alias("failed_checks"),
         F.when(failed, F.lit("quarantine")).otherwise(F.lit("passed")).alias("outcome"),
     ).write.mode("errorifexists").partitionBy("outcome").parquet(output_dir)
-    return profile.summary_from_annotated(spark.read.parquet(output_dir).select("failed_checks"))
+    return profile.summary_from_annotated(_checked_rows(spark, output_dir, raw.schema).select("failed_checks"))
+
+
+def _checked_rows(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """What ``flight_quality_checks_to`` wrote for rows of ``schema``, also if there were none."""
+    schema = T.StructType([*schema.fields, T.StructField("failed_checks", T.ArrayType(T.StringType())),
+                           T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(output_dir)
 
 
-def passed_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+def passed_rows(spark: SparkSession, output_dir: str, schema: T.StructType = FLIGHT_RECORDS_SCHEMA) -> DataFrame:
     """Rows that failed no check, unchanged."""
-    rows = spark.read.parquet(output_dir)
+    rows = _checked_rows(spark, output_dir, schema)
     return rows.where(F.col("outcome") == "passed").drop("failed_checks", "outcome")
 
 
-def quarantined_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, output_dir: str, schema: T.StructType = FLIGHT_RECORDS_SCHEMA) -> DataFrame:
     """Rows that failed at least one check, with ``failed_checks``."""
-    rows = spark.read.parquet(output_dir)
+    rows = _checked_rows(spark, output_dir, schema)
     return rows.where(F.col("outcome") == "quarantine").drop("outcome")
 
 

@@ -8,12 +8,18 @@ schema where one is known so nothing is inferred twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarmac.operators.cleaning import CLEAN_COLUMNS
 
 
+# A CSV file whose text may hold line breaks cannot be split between tasks.
+MOST_RECORDS_PER_FILE = 1_000_000
+
+
 def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
@@ -30,6 +36,8 @@ def write_csv(df: DataFrame, path: str, replace: bool = False, empty_as_null: bo
         df.write.mode(_mode(replace))
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("maxRecordsPerFile", MOST_RECORDS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -38,24 +46,23 @@ def write_csv(df: DataFrame, path: str, replace: bool = False, empty_as_null: bo
     writer.csv(path)
 
 
-# Null marker for reading: a control character that does not occur in the
-# feed's text. Spark compares every parsed cell with the reader's null marker,
-# and the default marker (empty text) would also turn quoted empty strings
-# into null; with this one only unquoted empty cells read as null.
-_READ_NULL_MARKER = "\u0001"
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV; with no schema, infer types from every row.
 
-    Unquoted empty cells read as null, quoted empty strings as empty text.
+    Unquoted empty cells read as null, quoted empty strings as empty text. Text may
+    hold line breaks, so a file is read by one task; ``write_csv`` keeps files small.
     """
+    # Spark compares every parsed cell with the null marker. The default, empty text,
+    # would turn quoted empty strings into null; no text can foresee this one.
+    null_marker = uuid.uuid4().hex
     reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", _READ_NULL_MARKER)
+        .option("nullValue", null_marker)
+        .option("multiLine", True)
+        .option("escape", '"')
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -83,7 +90,8 @@ def write_flights_by_month(flights: DataFrame, path: str, replace: bool = False)
     ``replace=True`` replaces the data set rather than adding to it; without
     it an existing folder is an error.
     """
-    flights.write.mode(_mode(replace)).partitionBy("Month").parquet(path)
+    writer = flights.write.mode(_mode(replace)).option("partitionOverwriteMode", "static")
+    writer.partitionBy("Month").parquet(path)
 
 
 def read_flights_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

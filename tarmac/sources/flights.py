@@ -91,21 +91,15 @@ def default_format(path: str) -> str:
     return "parquet" if path.startswith(("s3://", "hdfs://")) else "csv"
 
 
-def load_flights(
-    spark: SparkSession, path: str, fmt: str | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
+def load_flights(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Load raw flights from a path in the format its scheme implies.
 
     ``s3://`` and ``hdfs://`` paths are read as Parquet, anything else as
-    headered CSV with types inferred from a ``sampling_ratio`` share of the
-    rows (all rows by default; a sample saves a pass over large files but
-    can miss a rare value such as 'NA'); ``fmt`` overrides both. Parquet
+    headered CSV with types inferred from all rows; ``fmt`` overrides both. Parquet
     keeps its stored types and column order.
     """
     fmt = (fmt or default_format(path)).lower()
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (
-            reader.option("header", True).option("inferSchema", True).option("samplingRatio", sampling_ratio)
-        )
+        reader = reader.option("header", True).option("inferSchema", True)
     return reader.load(path)

@@ -51,26 +51,30 @@ def read_status_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(STATUS_EVENTS_SCHEMA).parquet(source_dir)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
-    """Start streams inside this block with ``n`` state partitions.
+    """Start streams inside this block with ``n`` state partitions, kept in RocksDB.
 
-    A stateful stream fixes its partition count (and so its state layout) at
-    its first start from ``spark.sql.shuffle.partitions``, and adaptive
-    execution does not resize it; the stream's session is a copy taken at
-    start, so the setting is restored as soon as the stream has started.
-    ``None`` keeps the session's setting.
+    A stateful stream fixes its partition count and state store at its first
+    start from the session's settings, and adaptive execution does not resize
+    it; the stream's session is a copy taken at start, so the settings are
+    restored as soon as the stream has started. ``None`` keeps the session's
+    partition count. RocksDB spills state to disk instead of holding it on the heap.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if n is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(n)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 # -- shared steps ------------------------------------------------------------------

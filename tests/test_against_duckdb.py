@@ -63,6 +63,7 @@ BATCH_JOBS = {
     "DATASET_PROFILE": batch.dataset_profile,
     "AIRPORT_ENRICHMENT": batch.airport_enrichment,
     "DEPARTURE_HOUR_PROFILE": batch.departure_hour_profile,
+    "CARRIER_PUNCTUAL_STREAKS": batch.carrier_punctual_streaks,
     "CARRIER_ON_TIME_RATE": batch.carrier_on_time_rate,
     "DELIVERY_LAG_PROFILE": batch.delivery_lag_profile,
     "CORRECTION_PROFILE": batch.correction_profile,

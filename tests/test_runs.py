@@ -74,13 +74,6 @@ def test_materialize_caches_and_counts(spark, sf0001):
     assert not engine.clean.is_cached
 
 
-def test_bounded_pandas_export(spark, sf0001):
-    engine = FlightAnalytics.from_raw(spark, raw_flights(spark, sf0001))
-    engine.airline_routes(min_flights=1)
-    assert len(engine.to_pandas("airline_routes", limit=7)) == 7
-    assert engine.to_pandas("no_such_result") is None
-
-
 def test_delay_model_held_out_auc(spark, scratch_dir, sf01):
     """Trained on flights before July 2024, judged on the later ones by ROC AUC."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

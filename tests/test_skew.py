@@ -44,29 +44,11 @@ def test_repeated_rows_with_one_hot_row_id(spark, scratch_dir):
     assert composed.passed_rows(spark, out).where("row_id = 0").count() == 1
 
 
-def test_repeat_flags_without_shuffling_raw_rows(spark):
-    plan = profile.flag_repeats(skewed_feed(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Window" not in plan
-
-
-def test_repeat_flags_above_the_broadcast_bound(spark):
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "-1")
-    try:
-        raw = skewed_feed(spark)
-        flagged = profile.flag_repeats(raw, max_broadcast_rows=0)
-        plan = flagged._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastExchange" not in plan
-        assert flagged.where("_repeat").count() == 999
-        assert flagged.where("NOT _repeat").count() == raw.select("row_id").distinct().count()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+def test_repeat_flags_with_a_hot_row_id(spark):
+    raw = skewed_feed(spark)
+    flagged = profile.flag_repeats(raw)
+    assert flagged.where("_repeat").count() == 999
+    assert flagged.where("NOT _repeat").count() == raw.select("row_id").distinct().count()
 
 
 def test_model_input_keeps_one_row_per_hot_row_id(spark):
