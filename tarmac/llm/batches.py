@@ -30,6 +30,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def key_bitmap(keys: DataFrame, column: str, bits: int) -> np.ndarray:
+    """Marks the lowest ``bits`` bits of every key: bit k % 8 of byte k // 8 is set if a key ends in k.
+
+    The result has 2 ** bits / 8 bytes however many keys there are. It tells which keys may be
+    in the table; the fuller it is, the more others pass as well.
+    """
+    low = F.pmod(column, F.lit(1 << bits))
+    parts = keys.select(low.alias("low")).groupBy(F.floor(F.col("low") / 32768).alias("place")).agg(
+        F.bitmap_construct_agg(F.col("low") % 32768).alias("bits"))
+    out = np.zeros((1 << bits - 15, 32768 // 8), np.uint8)
+    for row in parts.collect():
+        out[row["place"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
 def remainder(key: str, divisor: int) -> Column:
     """crc32 of the key as text, modulo ``divisor``; the split between learning and held-out rows."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

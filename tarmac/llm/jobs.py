@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, language, licences, lines, packing, quality, search, simhash, toxicity
+from tarmac.llm import decontaminate, language, licences, lines, packing, quality, repeats, search, simhash, toxicity
 from tarmac.llm.batches import remainder, stored
 
 
@@ -56,6 +56,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that an earlier document has."""
+    return repeats.drop_repeats(table(spark, data_dir, "documents"), "doc_id", "text", length=50)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = table(spark, data_dir, "embeddings")
