@@ -22,7 +22,7 @@ from tarmac.llm.components import connected_components
 
 BITS = 64
 #: fingerprints under one variant up to which they are compared pair by pair
-PAIRWISE = 32
+PAIRWISE = 128
 
 
 def _fingerprint(text: bytes, shingle: int, piece: int = 200_000) -> int:
@@ -71,7 +71,7 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must be 0, 1 or 2")
     segments, full = max_distance // 2 + 1, (1 << BITS) - 1
     width = BITS // segments
-    masks = [((1 << width) - 1 << i // width * width) & ~(1 << i) for i in range(BITS)]
+    masks = [(((1 << width) - 1) << (i // width * width)) & ~(1 << i) for i in range(BITS)]
     if max_distance == 0:
         return prints.select(F.col("print").alias("src"), F.col("print").alias("dst")).limit(0)
 
@@ -88,7 +88,10 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     few = several.where(F.col("n") <= PAIRWISE)
     pairs = few.select("slot", "value", F.col("print").alias("src")).join(
         few.select("slot", "value", F.col("print").alias("dst")), ["slot", "value"]
-    ).where("src < dst").select("src", "dst").where(near)
+    )
+    # two fingerprints with an equal segment share all its variants, but are paired under the first only
+    once = F.expr(f"(shiftrightunsigned(src ^ dst, slot) & 1) = 1 or slot % {width} = 0")
+    pairs = pairs.where(F.expr("src < dst") & near & once).select("src", "dst")
 
     crowded = several.where(F.col("n") > PAIRWISE).select("print").distinct()
     wide = [full & ~sum(1 << i for i in bits) for bits in combinations(range(BITS), max_distance)]
