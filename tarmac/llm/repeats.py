@@ -5,22 +5,31 @@ hash is smallest. Equal strings have equal anchors, so strings are compared
 only with those of the same anchor, and only where more than one document has
 it. The strings of an anchor are sorted by polynomial prefix hashes; equal
 neighbours are then compared byte by byte.
+
+Before that, texts are cut into chunks at places that their content decides. Of
+equal chunks only the earliest document's takes part in the comparison, as the
+others go whole. A passage with many copies is therefore compared at its edges
+only, where the chunks differ.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import key_bitmap, stored, text_bytes
 
 ANCHOR = 20
+#: a chunk has this many anchors on average; a power of two
+CHUNK = 16
 _BITMAP_BITS = 28
 _BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -46,10 +55,24 @@ class Hashes:
         return (value ^ (value >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _anchored(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings of ``length`` bytes with the same anchor: anchor hash, first and last start."""
+class Runs(NamedTuple):
+    """Runs of neighbouring strings with the same anchor, one array entry each."""
+
+    anchors: np.ndarray
+    #: where the first and the last string of the run start
+    first: np.ndarray
+    last: np.ndarray
+    #: the text that holds the run
+    rows: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(values[chosen] for values in self))
+
+
+def find_runs(text: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
+    """All strings of ``length`` bytes in the texts between the bounds, as runs."""
     if len(text) < length:
-        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
+        return Runs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
     hashes = Hashes(text).of(slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, len(text) + 1))
     places = np.uint64((1 << 20) - 1)
     smallest = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64)
@@ -64,7 +87,36 @@ def _anchored(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(np.diff(anchor, prepend=-2))
     last = np.append(first[1:], len(anchor)) - 1
     kept = anchor[first] >= 0
-    return hashes[anchor[first[kept]]], first[kept], last[kept]
+    first, last = first[kept], last[kept]
+    return Runs(hashes[anchor[first]], first, last, np.searchsorted(bounds, first, "right") - 1)
+
+
+class Chunks(NamedTuple):
+    """Neighbouring runs of one text, taken together, one array entry each."""
+
+    begins: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+    #: two columns: the 128 bits of a hash of the chunk's bytes
+    contents: np.ndarray
+    #: the chunk of every run
+    of_run: np.ndarray
+
+
+def find_chunks(text: np.ndarray, runs: Runs, length: int) -> Chunks:
+    """Chunks begin with a text and at every anchor whose hash is a multiple of ``CHUNK``."""
+    new = (runs.anchors % np.uint64(CHUNK) == 0) | (np.diff(runs.rows, prepend=-1) != 0)
+    start = np.flatnonzero(new)
+    begins, ends = runs.first[start], runs.last[np.append(start[1:], len(new))[: len(start)] - 1] + length
+    raw = text.tobytes()
+    digests = b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(begins.tolist(), ends.tolist()))
+    return Chunks(begins, ends, runs.rows[start], np.frombuffer(digests, np.uint64).reshape(-1, 2), np.cumsum(new) - 1)
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be among those that the bitmap was made from."""
+    low = (keys & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int64)
+    return (bits[low >> 3] >> (low & 7) & 1).astype(bool)
 
 
 def _blocks(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
@@ -104,12 +156,14 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     order = np.argsort(hashes, kind="stable")
     new = np.diff(hashes[order], prepend=hashes[order[0]] + np.uint64(1)) != 0
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    same = np.ones(len(order), bool)
-    for i in range(length):
-        same &= text[start[order] + i] == text[start[first] + i]
+    again = np.flatnonzero(~new)
+    eights = np.ndarray(len(text) - 7, "<u8", text.data, strides=(1,))
+    same = np.ones(len(again), bool)
+    for i in [*range(0, length - 8, 8), length - 8]:
+        same &= eights[start[order[again]] + i] == eights[start[first[again]] + i]
     earliest = np.empty(len(order), np.int64)
     earliest[order] = rank[row[first]]
-    for i in order[~same]:  # different strings of equal hash
+    for i in order[again[~same]]:  # different strings of equal hash
         wanted = text[start[i] : start[i] + length].tobytes()
         alike = [k for k in np.flatnonzero(hashes == hashes[i]) if text[start[k] : start[k] + length].tobytes() == wanted]
         earliest[i] = rank[row[alike]].min()
@@ -143,36 +197,60 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = 50) -> Data
     """
     plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = plain.schema["key"].dataType.simpleString()
-    keyed = plain.where("key is not null and text is not null")
+    keyed = plain.where("key is not null and text is not null").withColumn("number", F.xxhash64("key"))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, bounds, row, begun in _blocks(batch.column(1), length):
+                found = find_chunks(block, find_runs(block, bounds, length), length)
+                shift = begun - bounds[found.rows]
+                yield pa.RecordBatch.from_arrays([
+                    *(pa.array(half.view(np.int64)) for half in found.contents.T.copy()),
+                    batch.column(0).take(pa.array(row + found.rows)), pa.array(found.begins + shift), pa.array(found.ends + shift),
+                ], ["content", "check", "key", "begin", "end"])
+
+    found = stored(keyed.mapInArrow(chunks, f"content long, check long, key {kind}, begin long, end long"), "chunks")
+    earliest = stored(found.groupBy("content", "check").agg(F.min("key").alias("low"), F.count("*").alias("n")), "earliest-chunks")
+    repeated = stored(earliest.where("n > 1").drop("n"), "repeated-chunks")
+    copies = found.join(repeated, ["content", "check"]).where("key > low").select("key", "begin", "end")
+    owners = earliest.select(F.col("content").bitwiseXOR(F.xxhash64("low")).alias("owner"))
+    owned = broadcast(key_bitmap(owners, "owner", _BITMAP_BITS))
+
+    def first_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs, np.ndarray, int, int]]:
+        """Per block the runs in chunks that no earlier document has; a few others may be among them."""
+        numbers = np.asarray(batch.column(2)).view(np.uint64)
+        for block, bounds, row, begun in _blocks(batch.column(1), length):
+            runs = find_runs(block, bounds, length)
+            found = find_chunks(block, runs, length)
+            first = _marked(owned.value, found.contents[:, 0] ^ numbers[row + found.rows])
+            yield block, runs.where(first[found.of_run]), bounds, row, begun
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, bounds, row, _ in _blocks(batch.column(1), length):
-                found, first, _ = _anchored(block, bounds, length)
-                rows = row + np.searchsorted(bounds, first, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(rows))], ["anchor", "key"])
+            for _, runs, _, row, _ in first_runs(batch):
+                low = (runs.anchors & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(low), batch.column(0).take(pa.array(row + runs.rows))], ["anchor", "key"])
 
-    shared = keyed.mapInArrow(anchors, f"anchor long, key {kind}").groupBy("anchor").agg(
+    shared = keyed.mapInArrow(anchors, f"anchor int, key {kind}").groupBy("anchor").agg(
         F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    bits = docs.sparkSession.sparkContext.broadcast(key_bitmap(shared, "anchor", _BITMAP_BITS))
+    in_several = broadcast(key_bitmap(shared, "anchor", _BITMAP_BITS))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, bounds, row, begun in _blocks(batch.column(1), length):
-                found, first, last = _anchored(block, bounds, length)
-                low = (found & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int64)
-                kept = (bits.value[low >> 3] >> (low & 7) & 1).astype(bool)
-                found, first, last = found[kept], first[kept], last[kept]
-                rows = np.searchsorted(bounds, first, "right") - 1
+            for block, runs, bounds, row, begun in first_runs(batch):
+                runs = runs.where(_marked(in_several.value, runs.anchors))
                 raw = block.tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(found.view(np.int64)), batch.column(0).take(pa.array(row + rows)), pa.array(first - bounds[rows] + begun),
-                    pa.array([raw[a : b + length] for a, b in zip(first, last)], pa.binary())], ["anchor", "key", "at", "text"])
+                    pa.array(runs.anchors.view(np.int64)), batch.column(0).take(pa.array(row + runs.rows)),
+                    pa.array(runs.first - bounds[runs.rows] + begun),
+                    pa.array([raw[a : b + length] for a, b in zip(runs.first.tolist(), runs.last.tolist())], pa.binary()),
+                ], ["anchor", "key", "at", "text"])
 
-    runs = keyed.mapInArrow(strings, f"anchor long, key {kind}, at long, text binary")
-    ranges = runs.repartition("anchor").select("key", "at", "text").mapInArrow(
+    texts = keyed.mapInArrow(strings, f"anchor long, key {kind}, at long, text binary")
+    parts = texts.repartition("anchor").select("key", "at", "text").mapInArrow(
         lambda batches: _repeated(batches, length), f"key {kind}, begin long, end long")
-    ranges = stored(ranges, "repeated-ranges").groupBy(F.col("key").alias("_key")).agg(
+    ranges = copies.union(parts).groupBy(F.col("key").alias("_key")).agg(
         F.collect_list(F.array("begin", "end")).alias("ranges"))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
