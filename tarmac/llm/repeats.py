@@ -2,8 +2,8 @@
 
 Every string of the given length has an anchor: the place in it where a short
 hash is smallest. Equal strings have equal anchors, so strings are compared
-only with those of the same anchor, and only where more than one document has
-it. The strings of an anchor are sorted by polynomial prefix hashes; equal
+only with those of the same anchor, and only where that occurs more than once.
+The strings of an anchor are sorted by polynomial prefix hashes; equal
 neighbours are then compared byte by byte.
 
 Before that, texts are cut into chunks at places that their content decides. Of
@@ -113,9 +113,14 @@ def find_chunks(text: np.ndarray, runs: Runs, length: int) -> Chunks:
     return Chunks(begins, ends, runs.rows[start], np.frombuffer(digests, np.uint64).reshape(-1, 2), np.cumsum(new) - 1)
 
 
+def _low(keys: np.ndarray) -> np.ndarray:
+    """The bits of a key that its place in a bitmap depends on."""
+    return (keys & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int32)
+
+
 def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be among those that the bitmap was made from."""
-    low = (keys & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int64)
+    low = _low(keys)
     return (bits[low >> 3] >> (low & 7) & 1).astype(bool)
 
 
@@ -228,26 +233,24 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = 50) -> Data
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, runs, _, row, _ in first_runs(batch):
-                low = (runs.anchors & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(low), batch.column(0).take(pa.array(row + runs.rows))], ["anchor", "key"])
+            for _, runs, *_ in first_runs(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(_low(runs.anchors))], ["anchor"])
 
-    shared = keyed.mapInArrow(anchors, f"anchor int, key {kind}").groupBy("anchor").agg(
-        F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    in_several = broadcast(key_bitmap(shared, "anchor", _BITMAP_BITS))
+    shared = keyed.mapInArrow(anchors, "anchor int").groupBy("anchor").count().where("count > 1")
+    repeating = broadcast(key_bitmap(shared, "anchor", _BITMAP_BITS))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, runs, bounds, row, begun in first_runs(batch):
-                runs = runs.where(_marked(in_several.value, runs.anchors))
+                runs = runs.where(_marked(repeating.value, runs.anchors))
                 raw = block.tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(runs.anchors.view(np.int64)), batch.column(0).take(pa.array(row + runs.rows)),
+                    pa.array(_low(runs.anchors)), batch.column(0).take(pa.array(row + runs.rows)),
                     pa.array(runs.first - bounds[runs.rows] + begun),
                     pa.array([raw[a : b + length] for a, b in zip(runs.first.tolist(), runs.last.tolist())], pa.binary()),
                 ], ["anchor", "key", "at", "text"])
 
-    texts = keyed.mapInArrow(strings, f"anchor long, key {kind}, at long, text binary")
+    texts = keyed.mapInArrow(strings, f"anchor int, key {kind}, at long, text binary")
     parts = texts.repartition("anchor").select("key", "at", "text").mapInArrow(
         lambda batches: _repeated(batches, length), f"key {kind}, begin long, end long")
     ranges = copies.union(parts).groupBy(F.col("key").alias("_key")).agg(
