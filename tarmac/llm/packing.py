@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,17 +22,22 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm.batches import stored
 
 #: how byte-level BPE splits a text into words before merging
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken fails on about a million whitespace characters in a row
+_LONG_BLANK = 100_000
+_BLANK = re.compile(rf"(?<!\s)\s{{{_LONG_BLANK}}}")
 
 
-def byte_level_encoder(definition: str) -> tiktoken.Encoding:
-    """An encoder with the ids of a byte-level BPE tokenizer, from the JSON text that defines it.
+def byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
+    """Gives a text's ids by a byte-level BPE tokenizer, from the JSON text that defines it.
 
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text are ordinary text. tiktoken is several times faster than
+    the tokenizers library, which takes only the texts with very long runs of whitespace.
     """
     vocabulary = json.loads(definition)["model"]["vocab"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -38,7 +45,20 @@ def byte_level_encoder(definition: str) -> tiktoken.Encoding:
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
     special = {t["content"] for t in json.loads(definition).get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def thorough() -> Tokenizer:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= _LONG_BLANK and _BLANK.search(text):
+            return thorough().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def tokenized_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
@@ -52,11 +72,11 @@ def tokenized_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, lengt
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(definition.value)
+        encode = byte_level_encoder(definition.value)
         for batch in batches:
             rows = []
             for row, value in enumerate(batch.column(1)):
-                ids = np.append(np.array(encoder.encode_ordinary(value.as_py() or ""), "<u4"), np.uint32(end))
+                ids = np.append(np.array(encode(value.as_py() or ""), "<u4"), np.uint32(end))
                 start = 0
                 for piece in range(-(-len(ids) // length)):
                     stop = start + ((len(ids) - 1) % length + 1 if piece == 0 else length)
