@@ -36,27 +36,24 @@ _BLANK = re.compile(rf"(?<!\s)\s{{{_LONG_BLANK}}}")
 def byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
     """Gives a text's ids by a byte-level BPE tokenizer, from the JSON text that defines it.
 
-    Strings of special tokens in a text are ordinary text. tiktoken is several times faster than
-    the tokenizers library, which takes only the texts with very long runs of whitespace.
+    Added tokens, such as one for the end of a text, keep their own ids where a text holds them.
+    tiktoken is several times faster than the tokenizers library, which takes only the texts with
+    very long runs of whitespace.
     """
     vocabulary = json.loads(definition)["model"]["vocab"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    special = {t["content"] for t in json.loads(definition).get("added_tokens", [])}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    fast = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    added = {t["content"]: t["id"] for t in json.loads(definition).get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    fast = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
-    @cache
-    def thorough() -> Tokenizer:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    thorough = cache(lambda: Tokenizer.from_str(definition))
 
     def encode(text: str) -> list[int]:
         if len(text) >= _LONG_BLANK and _BLANK.search(text):
             return thorough().encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+        return fast.encode(text, allowed_special="all")
 
     return encode
 
