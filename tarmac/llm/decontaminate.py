@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import byte_blocks, find_words, text_bytes
+from tarmac.llm.batches import BLOCK_BYTES, byte_blocks, find_words, text_bytes
 from tarmac.plans.workspace import scratch_path
 
 SEED_WORDS = 3
@@ -175,7 +175,8 @@ def contaminated(
         def align(batches: Iterator[pa.RecordBatch], rare=rare) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows, found, scores = [], [], []
-                for block, bounds, first in byte_blocks(*text_bytes(batch.column(1)), 8 * rare.value.longest_bytes):
+                overlap = 8 * rare.value.longest_bytes
+                for block, bounds, first in byte_blocks(*text_bytes(batch.column(1)), overlap, max(BLOCK_BYTES, 2 * overlap)):
                     for row, i, score in _aligned(rare.value, block, bounds):
                         kept = score >= least
                         rows.append(first + row[kept])
