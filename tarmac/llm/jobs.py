@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, language, licences, lines, packing, quality, repeats, search, simhash, toxicity
+from tarmac.llm import clusters, copies, decontaminate, language, licences, lines, packing, quality, repeats, search, simhash, toxicity, whitening
 from tarmac.llm.batches import remainder, stored
 
 
@@ -67,6 +67,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding")
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and whether it is the one that stays."""
+    return copies.exact_copies(table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector, with the summed squared distances of its cluster and of all."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # at most 16 rows
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    text = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(text, 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight leading principal components, each scaled to variance 1."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), "vec_id", "embedding", components=8)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a copy of a benchmark item, with the item and how well they align."""
     items = table(spark, data_dir, "benchmark")
