@@ -173,6 +173,8 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         alike = [k for k in np.flatnonzero(hashes == hashes[i]) if text[start[k] : start[k] + length].tobytes() == wanted]
         earliest[i] = rank[row[alike]].min()
     gone = np.flatnonzero(earliest < rank[row])
+    if not len(gone):
+        return
     begins = np.flatnonzero(np.diff(gone, prepend=-2) != 1)
     begins = np.unique(np.concatenate([begins, np.flatnonzero(np.diff(row[gone], prepend=-1))]))
     ends = np.append(begins[1:], len(gone)) - 1
