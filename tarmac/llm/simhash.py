@@ -9,6 +9,7 @@ then verified.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import score_texts, stored
+from tarmac.llm.batches import key_bitmap, score_texts, stored
 from tarmac.llm.components import connected_components
 
 BITS = 64
@@ -59,6 +60,44 @@ def _variants(prints: DataFrame, masks: list[int]) -> DataFrame:
     return prints.select("print", slots).select("slot", F.col("mask").bitwiseAND(F.col("print")).alias("value"), "print")
 
 
+def _shared_variants(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """The rows of ``_variants`` whose variant several fingerprints have, and a few others.
+
+    Only a number for each variant is shuffled to find those; a bitmap of the shared ones then
+    tells the tasks which variants to pass on.
+    """
+    spark = prints.sparkSession
+    masks = np.array(masks, np.uint64)
+    slots = np.arange(len(masks), dtype=np.uint64)
+    # expanding multiplies the rows, so it is spread over as many tasks as a shuffle has
+    prints = stored(prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print"), "distinct-fingerprints")
+
+    def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            held = np.asarray(batch.column(0)).view(np.uint64)
+            values = held[:, None] & masks
+            numbers = (values + slots) * np.uint64(0x9E3779B97F4A7C15)
+            yield held, values, (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, numbers in expanded(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(numbers.reshape(-1).view(np.int64))], ["number"])
+
+    shared = prints.mapInArrow(number, "number long").groupBy("number").count().where("count > 1").select("number")
+    shared = stored(shared, "shared-variants")
+    bits = min(max(16, shared.count().bit_length() + 4), 28)
+    marks = spark.sparkContext.broadcast(key_bitmap(shared, "number", bits))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, values, numbers in expanded(batches):
+            low = (numbers & np.uint64((1 << bits) - 1)).astype(np.int64)
+            row, slot = np.nonzero(marks.value[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+            found = [slot.astype(np.int32), values[row, slot].view(np.int64), held[row].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["slot", "value", "print"])
+
+    return stored(prints.mapInArrow(chosen, "slot int, value long, print long"), "variants")
+
+
 def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs (src, dst) that join all distinct fingerprints (column ``print``) ``max_distance`` or fewer bits apart.
 
@@ -75,11 +114,10 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if max_distance == 0:
         return prints.select(F.col("print").alias("src"), F.col("print").alias("dst")).limit(0)
 
-    variants = _variants(prints, masks)
+    variants = _shared_variants(prints, masks)
     shared = variants.groupBy("slot", "value").agg(
         F.count("*").alias("n"), F.min("print").alias("src"), F.max("print").alias("dst")
     ).where("n > 1")
-    shared = stored(shared, "shared-variants")
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance
     twos = shared.where("n = 2").select("src", "dst").where(near)
 
