@@ -158,3 +158,22 @@ def learning_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     return rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(
         draw * F.col("_rows") < per_label
     ).drop("_label", "_rows")
+
+
+def labelled_texts(
+    docs: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """About ``per_label`` documents of each label, 1 and 0 (key, label, text), and how many there are of each in all.
+
+    They are chosen from the labels alone, by a hash of the key. Their bounded list goes to the
+    texts, which are read where they lie and never shuffled. A document with several labels has
+    the highest, and documents without text are not learned from.
+    """
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("long").alias("label"))
+    known = known.where("key is not null and label in (0, 1)").groupBy("key").agg(F.max("label").alias("label"))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1 << 20)) / float(1 << 20)
+    size = F.when(F.col("label") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    chosen = texts.join(F.broadcast(known.where(draw * size < per_label)), "key").dropDuplicates(["key"])
+    return stored(chosen.select("key", "label", "text"), "labelled-texts"), sizes

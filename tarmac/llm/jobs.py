@@ -31,27 +31,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"), "doc_id", "text", shingle=3, max_distance=2)
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str, divisor: int, held_out: int) -> DataFrame:
-    labels = _marked(table(spark, data_dir, "labels").select("doc_id", label), divisor, held_out)
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels.where("not held_out"), "doc_id")
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """Learned from the labelled documents that are not held out."""
-    return toxicity.fit(_labelled(spark, data_dir, "toxic", 4, 2), "text", "toxic", "doc_id")
+def _labels(spark: SparkSession, data_dir: str, label: str, divisor: int, held_out: int) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return _marked(table(spark, data_dir, "labels").select("doc_id", label), divisor, held_out).where("not held_out")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether that reaches 0.3."""
     docs = _marked(table(spark, data_dir, "documents").select("doc_id", "text"), 4, 2)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir), "text", ["doc_id", "held_out"])
+    model = toxicity.fit(docs, "text", _labels(spark, data_dir, "toxic", 4, 2), "toxic", "doc_id")
+    scored = toxicity.score_toxicity(docs, model, "text", ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether that reaches 0.5."""
     docs = _marked(table(spark, data_dir, "documents").select("doc_id", "text"), 3, 1)
-    model = quality.fit(_labelled(spark, data_dir, "quality", 3, 1), "text", "quality", "doc_id")
+    model = quality.fit(docs, "text", _labels(spark, data_dir, "quality", 3, 1), "quality", "doc_id")
     scored = quality.score_quality(docs, model, "text", ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import byte_blocks, learning_sample, row_sums, score_texts, text_bytes
+from tarmac.llm.batches import byte_blocks, labelled_texts, row_sums, score_texts, text_bytes
 
 WIDTH, STRIDE, DIMENSIONS, FILTERS = 6, 2, 8, 16
 #: bytes between the starts of chunks; a chunk is twice as long
@@ -106,24 +106,28 @@ def _gradients(model: QualityModel, data: np.ndarray, bounds: np.ndarray, labels
 
 
 def fit(
-    texts: DataFrame, text: str, quality: str, key: str, per_label: int = 1500, longest: int = 20_000, epochs: int = 12
+    docs: DataFrame, text: str, labels: DataFrame, quality: str, key: str,
+    per_label: int = 1500, longest: int = 20_000, epochs: int = 12,
 ) -> QualityModel:
-    """Learn from about ``per_label`` good and as many bad texts (``quality`` is 1 or 0).
+    """Learn from about ``per_label`` good and as many bad documents.
 
-    The driver trains on that sample, so it takes texts of at most ``longest`` characters;
-    scoring has no such limit. Without both kinds of example every text scores 0.5.
+    ``labels`` names documents by the same ``key`` and rates their ``quality`` (1 or 0). The driver
+    trains on that sample, so a text of more than ``longest`` characters takes part with one passage
+    of that length, from a place that its key decides; scoring reads whole texts. Without both kinds
+    of example every text scores 0.5.
     """
-    known = texts.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(quality).cast("long").alias("good"))
-    known = known.where((F.length("text") <= longest) & F.col("good").isin(0, 1))
-    sample = learning_sample(known, "good", "key", per_label).toPandas().sort_values(["key", "text"])
-    labels = sample["good"].to_numpy(float)
+    texts, _ = labelled_texts(docs, text, labels, quality, key, per_label)
+    start = F.pmod(F.xxhash64(F.lit("start"), "key"), F.greatest(F.length("text") - longest + 1, F.lit(1))) + 1
+    passage = F.substring("text", start.cast("int"), F.lit(longest))
+    sample = texts.select("key", F.col("label").alias("good"), passage.alias("text")).toPandas().sort_values(["key", "text"])
+    rated = sample["good"].to_numpy(float)
     draw = np.random.default_rng(7)
     model = QualityModel(
         draw.normal(0, 0.5, (512, DIMENSIONS)).astype(np.float32),
         draw.normal(0, (WIDTH * DIMENSIONS) ** -0.5, (WIDTH * DIMENSIONS, FILTERS)).astype(np.float32),
         np.zeros(FILTERS, np.float32),
         np.concatenate([draw.normal(0, 0.5, FILTERS), [0]]).astype(np.float32),
-        fitted=0 < labels.sum() < len(labels),
+        fitted=0 < rated.sum() < len(rated),
     )
     if not model.fitted:
         return model
@@ -137,7 +141,7 @@ def fit(
             data = np.frombuffer(b"".join(encoded[i] for i in chosen), np.uint8)
             bounds = np.concatenate([[0], np.cumsum([len(encoded[i]) for i in chosen])])
             count += 1
-            for p, g, (m, v) in zip(model.parameters, _gradients(model, data, bounds, labels[chosen]), moments):
+            for p, g, (m, v) in zip(model.parameters, _gradients(model, data, bounds, rated[chosen]), moments):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g**2 - v)
                 p -= 0.01 * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.999**count)) + 1e-8)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import byte_blocks, find_words, learning_sample, score_texts, text_bytes
+from tarmac.llm.batches import byte_blocks, find_words, labelled_texts, score_texts, text_bytes
 
 #: lengths in bytes of the word beginnings that pattern voters look at; 0 stands for whole words
 BEGINNINGS = (0, 4, 5, 6, 7)
@@ -116,18 +116,19 @@ def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
     return toxic
 
 
-def fit(texts: DataFrame, text: str, toxic: str, key: str, per_label: int = 6000, most_voters: int = 400) -> ToxicityModel:
-    """Learn from about ``per_label`` toxic and as many clean texts (``toxic`` is 1 or 0).
+def fit(
+    docs: DataFrame, text: str, labels: DataFrame, toxic: str, key: str, per_label: int = 6000, most_voters: int = 400
+) -> ToxicityModel:
+    """Learn from about ``per_label`` toxic and as many clean documents.
 
-    The driver receives the voters' counts and the votes on that sample only. Without
-    toxic or clean examples the model has no voters and scores every text 0.
+    ``labels`` names documents by the same ``key`` and says whether they are ``toxic`` (1 or 0). The
+    driver receives the voters' counts and the votes on that sample only. Without toxic or clean
+    examples the model has no voters and scores every text 0.
     """
-    known = texts.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("long").alias("toxic"))
-    known = known.where("toxic in (0, 1) and text is not null")
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    texts, sizes = labelled_texts(docs, text, labels, toxic, key, per_label)
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    sample = learning_sample(known, "toxic", "key", per_label).select("toxic", "text")
+    sample = texts.select(F.col("label").alias("toxic"), "text")
     voters = _find_voters(sample, min(sizes[1], per_label), min(sizes[0], per_label), most_voters)
     if not len(voters):
         return ToxicityModel(voters, np.zeros(0), -np.inf)
