@@ -150,6 +150,7 @@ def exact_copies(docs: DataFrame, key: str, text: str, section: int = SECTION, p
     prints = prints.withColumn("part", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
     group = ["fingerprint", "n_bytes", "part"]
     sizes = prints.groupBy(*group).agg(F.count("*").alias("size"), F.max(F.struct("key", "row")).alias("last")).where("size > 1")
+    sizes = stored(sizes, "text-groups")  # joined as a plain table, so that Spark can split a group of very many rows
     return prints.join(sizes, group, "left").select(
         F.col("key").alias(key),
         F.when(F.col("size").isNull(), F.col("key")).otherwise(F.col("last.key")).alias("keep_id"),
