@@ -70,7 +70,7 @@ def _shared_variants(prints: DataFrame, masks: list[int]) -> DataFrame:
     masks = np.array(masks, np.uint64)
     slots = np.arange(len(masks), dtype=np.uint64)
     # expanding multiplies the rows, so it is spread over as many tasks as a shuffle has
-    prints = stored(prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print"), "distinct-fingerprints")
+    prints = stored(prints, "distinct-fingerprints").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print")
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
