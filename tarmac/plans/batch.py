@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses, enrichment, profile, rankings, reports, windows
+from tarmac.operators import analyses, cancellations, enrichment, profile, rankings, reports, windows
 from tarmac.operators import strict as strict_ops
 from tarmac.operators.calendar import carrier_punctual_streaks as _carrier_punctual_streaks
 from tarmac.operators.calendar import carrier_route_month_trends as _carrier_route_month_trends
 from tarmac.operators.calendar import departure_hour_profile as _departure_hour_profile
 from tarmac.operators.calendar import year_month_trends as _year_month_trends
 from tarmac.operators.cleaning import canonical_flights, clean_flights, strict_flights
+from tarmac.operators.connections import missed_connections as _missed_connections
+from tarmac.operators.fair_benchmark import fair_carrier_benchmark as _fair_carrier_benchmark
 from tarmac.plans.engine import FlightAnalytics
 from tarmac.plans.workspace import scratch_path
 from tarmac.streaming.reconcile import delay_estimate_accuracy as _delay_estimate_accuracy
 from tarmac.sources.flights import read_airports, read_flight_records, read_status_events, table_path
 from tarmac.sources.incremental import correction_profile as _correction_profile
+from tarmac.sources.incremental import current_flights
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +177,22 @@ def delay_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _delay_estimate_accuracy(read_status_events(spark, table_path(data_dir, "flight_status_events")))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _missed_connections(read_status_events(spark, table_path(data_dir, "flight_status_events")))
+
+
+def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.cancellation_rates(current_flights(raw_flights(spark, data_dir)))
+
+
+def rebooking_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.rebooking_options(current_flights(raw_flights(spark, data_dir), ("dest", "crs_dep_time")))
+
+
+def fair_carrier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fair_carrier_benchmark(current_flights(raw_flights(spark, data_dir)))
+
+
 def carrier_route_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _carrier_route_month_trends(raw_flights(spark, data_dir))
 

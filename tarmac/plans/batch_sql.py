@@ -596,3 +596,57 @@ PARQUET_SCAN = "SELECT * FROM flight_records"
 CSV_EXPORT = CLEAN_FLIGHTS
 JSON_EXPORT = AIRPORT_FLIGHT_COUNTS
 FLIGHTS_TO_PARQUET = CANONICAL_FLIGHTS_SQL
+
+# -- current flights: the newest delivery of each flight ------------------------------
+
+_CURRENT = f"""
+WITH current_flights AS (
+  SELECT * EXCLUDE (cancelled), upper(trim(op_unique_carrier)) AS carrier, {PARSED_CANCELLED} AS cancelled
+  FROM flight_records
+  WHERE fl_date IS NOT NULL AND op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fl_date, upper(trim(op_unique_carrier)), op_carrier_fl_num, origin
+                             ORDER BY ingested_at DESC, row_id DESC) = 1)
+"""
+
+CANCELLATION_RATES = f"""{_CURRENT}
+, known AS (SELECT * FROM current_flights WHERE cancelled IS NOT NULL)
+, levels AS (
+  SELECT 'all' AS level, 'all' AS value, cancelled FROM known
+  UNION ALL SELECT 'carrier', carrier, cancelled FROM known
+  UNION ALL SELECT 'origin', origin, cancelled FROM known
+  UNION ALL SELECT 'month', CAST(month(fl_date) AS VARCHAR), cancelled FROM known)
+SELECT level, value, count(*) AS flights, count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights,
+       count(*) FILTER (WHERE cancelled = 1) / count(*) AS cancellation_rate
+FROM levels GROUP BY level, value
+"""
+
+REBOOKING_OPTIONS = f"""{_CURRENT}
+, timed AS (
+  SELECT fl_date, carrier, op_carrier_fl_num AS flight_number, origin, dest, cancelled,
+         fl_date + to_minutes(CAST(crs_dep_time // 100 * 60 + crs_dep_time % 100 AS BIGINT)) AS planned
+  FROM current_flights)
+SELECT c.fl_date, c.carrier, c.flight_number, c.origin, c.dest, o.fl_date, o.carrier, o.flight_number,
+       date_diff('minute', c.planned, o.planned) AS wait_minutes
+FROM timed c LEFT JOIN timed o ON o.cancelled = 0 AND o.origin = c.origin AND o.dest = c.dest AND o.planned > c.planned
+WHERE c.cancelled = 1
+QUALIFY row_number() OVER (PARTITION BY c.fl_date, c.carrier, c.flight_number, c.origin
+                           ORDER BY o.planned NULLS LAST, o.carrier, o.flight_number) = 1
+"""
+
+MISSED_CONNECTIONS = """
+WITH last AS (
+  SELECT fl_date, carrier, flight_number, origin, upper(trim(status)) AS status,
+         arg_max({'dest': dest, 'delay': delay_minutes, 'time': event_time}, (event_time, event_id)) AS m
+  FROM flight_status_events GROUP BY ALL)
+, moves AS (
+  SELECT carrier, origin, m.dest AS dest, status, m.time AS actual,
+         m.time - to_microseconds(CAST(round(m.delay * 60000000) AS BIGINT)) AS planned
+  FROM last WHERE m.delay IS NOT NULL AND NOT isnan(m.delay))
+SELECT a.carrier, a.dest AS airport, count(*) AS connections,
+       count(*) FILTER (WHERE d.actual - a.actual < INTERVAL 45 MINUTE) AS missed_connections,
+       count(*) FILTER (WHERE d.actual - a.actual < INTERVAL 45 MINUTE) / count(*) AS missed_share
+FROM moves a JOIN moves d ON d.carrier = a.carrier AND d.origin = a.dest AND d.dest <> a.origin
+     AND d.planned BETWEEN a.planned + INTERVAL 45 MINUTE AND a.planned + INTERVAL 240 MINUTE
+WHERE a.status = 'ARRIVED' AND d.status = 'DEPARTED'
+GROUP BY a.carrier, a.dest
+"""

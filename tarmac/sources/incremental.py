@@ -79,18 +79,23 @@ def keyed_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.dropna(subset=FLIGHT_KEY)
 
 
-def latest_per_flight(rows: DataFrame) -> DataFrame:
-    """One row per flight key: the newest delivery (ingested_at, then row_id).
+def latest_per_flight(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per flight key: the newest delivery (ingested_at, then row_id), with its columns in ``keep``.
 
     A ``max_by`` aggregate: partial aggregation keeps only the newest row per
     key and task before the shuffle, so a flight delivered many times costs
     one row per task, not one per delivery.
     """
-    value_cols = [c for c in CURRENT_SCHEMA.fieldNames() if c not in FLIGHT_KEY]
+    value_cols = [*(c for c in CURRENT_SCHEMA.fieldNames() if c not in FLIGHT_KEY), *keep]
     newest = F.max_by(F.struct(*value_cols), F.struct("ingested_at", "row_id"))
     return rows.groupBy(*FLIGHT_KEY).agg(newest.alias("v")).select(
         *FLIGHT_KEY, *[F.col(f"v.{c}").alias(c) for c in value_cols]
-    ).select(*CURRENT_SCHEMA.fieldNames())
+    ).select(*CURRENT_SCHEMA.fieldNames(), *keep)
+
+
+def current_flights(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What the current-flights table holds once all of ``raw`` is loaded, with further columns of the feed."""
+    return latest_per_flight(keyed_rows(raw, keep), keep)
 
 
 def _month(col: str = "fl_date") -> F.Column:

@@ -69,6 +69,9 @@ BATCH_JOBS = {
     "CORRECTION_PROFILE": batch.correction_profile,
     "CARRIER_ROUTE_MONTH_TRENDS": batch.carrier_route_month_trends,
     "DELAY_ESTIMATE_ACCURACY": batch.delay_estimate_accuracy,
+    "CANCELLATION_RATES": batch.cancellation_rates,
+    "REBOOKING_OPTIONS": batch.rebooking_options,
+    "MISSED_CONNECTIONS": batch.missed_connections,
     "STRICT_SCRIPT_RUN": composed.strict_script_run,
     "QUICK_START_REPORT": composed.quick_start_report,
     "DASHBOARD_REFRESH": composed.dashboard_refresh,
