@@ -650,3 +650,25 @@ FROM moves a JOIN moves d ON d.carrier = a.carrier AND d.origin = a.dest AND d.d
 WHERE a.status = 'ARRIVED' AND d.status = 'DEPARTED'
 GROUP BY a.carrier, a.dest
 """
+
+FLIGHT_VERSION_HISTORY = f"""
+WITH versions AS (
+  SELECT DISTINCT fl_date, upper(trim(op_unique_carrier)) AS carrier, op_carrier_fl_num, origin, row_id, ingested_at,
+         dep_delay, arr_delay, {PARSED_CANCELLED} AS cancelled
+  FROM flight_records
+  WHERE fl_date IS NOT NULL AND op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL)
+SELECT fl_date, carrier, op_carrier_fl_num, origin, row_id, row_number() OVER w AS version,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to, dep_delay, arr_delay, cancelled
+FROM versions WINDOW w AS (PARTITION BY fl_date, carrier, op_carrier_fl_num, origin ORDER BY ingested_at, row_id)
+"""
+
+INCREMENTAL_CARRIER_MONTHS = f"""{_CURRENT}
+, marked AS (
+  SELECT *, dep_delay IS NOT NULL AND NOT isnan(dep_delay) AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
+            AND cancelled IS NOT NULL AS timed
+  FROM current_flights)
+SELECT carrier, year(fl_date) AS year, month(fl_date) AS month, count(*) AS flights,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights, count(*) FILTER (WHERE timed) AS timed_flights,
+       avg(dep_delay) FILTER (WHERE timed) AS avg_dep_delay, avg(arr_delay) FILTER (WHERE timed) AS avg_arr_delay
+FROM marked GROUP BY carrier, year(fl_date), month(fl_date)
+"""

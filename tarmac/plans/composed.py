@@ -23,8 +23,10 @@ from tarmac.plans.batch import airports_table, clean, raw_flights
 from tarmac.plans.engine import FlightAnalytics
 from tarmac.plans.workspace import scratch_path, stable_path
 from tarmac.sources import files
+from tarmac.sources.carrier_months import CarrierMonthsTable
 from tarmac.sources.flights import FLIGHT_RECORDS_SCHEMA, RAW_FLIGHT_COLUMNS, load_flights, table_path
-from tarmac.sources.incremental import CurrentFlightsTable
+from tarmac.sources.history import FlightHistoryTable
+from tarmac.sources.incremental import CurrentFlightsTable, DeliveryTable
 
 # -- the stand-alone script ---------------------------------------------------------
 
@@ -263,19 +265,28 @@ WHERE rn = 1
 """
 
 
-def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed's delivery files into a new current-flights table in two runs.
-
-    The first run loads the 2023 delivery folders, the second is handed every
-    file and loads only those not loaded yet; the result is the current table.
-    """
-    table = CurrentFlightsTable(spark, scratch_path(spark, "current_flights"))
-    raw = raw_flights(spark, data_dir)
+def _loaded_in_two_runs(table: DeliveryTable | CarrierMonthsTable, raw: DataFrame) -> DataFrame:
+    """The first run loads the 2023 delivery folders, the second is handed every file and loads those not loaded yet."""
     table.load(raw.where(raw.source_file < "feeds/ontime/2024/"))
     table.load(raw)
     return table.current()
 
 
+def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's delivery files into a new current-flights table in two runs."""
+    return _loaded_in_two_runs(CurrentFlightsTable(spark, scratch_path(spark, "current_flights")), raw_flights(spark, data_dir))
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's delivery files into a new table of all flight versions in two runs."""
+    return _loaded_in_two_runs(FlightHistoryTable(spark, scratch_path(spark, "flight_history")), raw_flights(spark, data_dir))
+
+
+def incremental_carrier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each carrier's monthly figures current over two runs of delivery files."""
+    return _loaded_in_two_runs(CarrierMonthsTable(spark, scratch_path(spark, "carrier_months")), raw_flights(spark, data_dir))
+
+
 # -- synthetic flights ------------------------------------------------------------------
 
 def generate_flights_to(spark: SparkSession, airports: DataFrame, output_dir: str,

@@ -1,38 +1,26 @@
-"""Incremental loading of delivery files into a current-flights table.
+"""Incremental loading of delivery files into tables that are kept current.
 
 The feed arrives as delivery files (``source_file``) and later files carry
 corrections of earlier flights. ``CurrentFlightsTable`` keeps one row per
 flight key (fl_date, carrier, flight number, origin): the delivered row with
 the latest ``ingested_at``, ties to the larger ``row_id``.
 
-Layout under the table's root folder::
-
-    _commits/                      append-only commit log (one row per run)
-    runs/<run id>/data/fl_month=YYYY-MM/   rows of the months a run touched
-    runs/<run id>/loaded_files/    delivery files the run loaded
-
-A run reads only the months its new rows touch, merges them with the new
-rows in one aggregate per flight key, writes those months into its own run
-folder, records its files, and commits by appending one row to the commit
-log that maps every month to the folder holding its current rows. Nothing is
-overwritten or deleted, so a run stopped at any point leaves the last commit
-intact and the next run simply starts again from it; loading a file twice or
-in any order gives the same table because the merge keeps the newest
-delivery per key. One writer at a time is assumed.
+A run reads only the months its new rows touch and merges them with the new rows (see
+``tarmac.sources.keyed``). The files of a run are listed in ``loaded_files`` beside its data and
+count once the run is committed, so loading a file twice, in any order or after a stop gives
+the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tarmac.functions.columns import normalized_text, parse_cancelled
+from tarmac.sources.keyed import KeyedTable
 
 FLIGHT_KEY = ["fl_date", "carrier", "op_carrier_fl_num", "origin"]
 
@@ -49,15 +37,6 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("partitions", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("new_files", T.LongType()),
-])
-
-
 def keyed_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feed rows in current-table form with a normalised carrier; rows missing a key part go.
 
@@ -98,114 +77,68 @@ def current_flights(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return latest_per_flight(keyed_rows(raw, keep), keep)
 
 
-def _month(col: str = "fl_date") -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")
+_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())])
 
 
-class CurrentFlightsTable:
-    """A current-flights table kept under ``root`` and loaded run by run."""
+class DeliveryTable(KeyedTable):
+    """A table made from delivery files, each of which is loaded once."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    #: feed columns that the table is made from
+    FEED = ["source_file", "fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "row_id",
+            "dep_delay", "arr_delay", "cancelled", "distance", "ingested_at"]
 
-    # -- commit log ---------------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
+    def loaded_files(self) -> DataFrame:
+        """Delivery files loaded by committed runs (one column, source_file)."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            files = self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.root}/loaded_files")
         except AnalysisException:
-            return None
-
-    def _state(self) -> tuple[int, dict[str, str], list[str]]:
-        """(latest version, month -> folder, run ids of every committed run)."""
-        commits = self._commits()
-        if commits is None:
-            return 0, {}, []
-        rows = commits.select("version", "run_id", "partitions").collect()
-        if not rows:
-            return 0, {}, []
-        latest = max(rows, key=lambda r: r["version"])
-        return latest["version"], dict(latest["partitions"] or {}), [r["run_id"] for r in rows]
-
-    def version(self) -> int:
-        return self._state()[0]
+            files = self.spark.createDataFrame([], _FILES_SCHEMA)
+        return files.join(self._log().select("run_id"), "run_id", "left_semi").select("source_file")
 
-    def loaded_files(self) -> DataFrame:
-        """Delivery files loaded by committed runs (one column, source_file)."""
-        return self._loaded_files(self._state()[2])
-
-    def _loaded_files(self, run_ids: list[str]) -> DataFrame:
-        schema = T.StructType([T.StructField("source_file", T.StringType())])
-        if not run_ids:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/runs/{r}/loaded_files" for r in run_ids]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    # -- reading --------------------------------------------------------------------
-    def current(self) -> DataFrame:
-        """The current table: one row per flight key."""
-        _, parts, _ = self._state()
-        if not parts:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*sorted(parts.values()))
-
-    # -- loading --------------------------------------------------------------------
     def load(self, raw: DataFrame) -> int:
         """Load the delivery files in ``raw`` not loaded yet; return the new version.
 
-        ``raw`` holds feed rows with their ``source_file``. Files already
-        recorded by a committed run are skipped. Returns the current version
-        unchanged when nothing is new. The new rows of the run (the increment,
-        not the table) are cached while the run reads them three times.
+        ``raw`` holds feed rows with their ``source_file``. Returns the current version unchanged
+        when nothing is new. The new rows of the run (the increment, not the table) are cached
+        while the run reads them three times.
         """
-        version, parts, run_ids = self._state()
-        fresh = raw
-        if run_ids:
-            fresh = raw.join(self._loaded_files(run_ids).distinct(), "source_file", "left_anti")
-        # Only the columns the table needs are cached (not remarks or city text).
-        used = ["source_file", "fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "row_id",
-                "dep_delay", "arr_delay", "cancelled", "distance", "ingested_at"]
-        fresh = fresh.select(*used).persist(StorageLevel.MEMORY_AND_DISK)
+        newest = self.newest()
+        fresh = raw.select(*self.FEED)
+        if newest["version"]:
+            fresh = fresh.join(self.loaded_files(), "source_file", "left_anti")
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch = keyed_rows(fresh).withColumn("fl_month", _month())
-            all_files = fresh.select("source_file").distinct()
-            # Months touched by this run: bounded by the calendar, not the data size.
-            keyed = F.col("fl_date").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col(
-                "origin"
-            ).isNotNull() & normalized_text("op_unique_carrier").isNotNull()
-            summary = fresh.agg(
-                F.collect_set(F.when(keyed, _month())).alias("months"),
-                F.count_distinct("source_file").alias("files"),
-            ).first()
-            if summary["files"] == 0:
-                return version
-            touched = sorted(summary["months"])
-
-            run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            run_dir = f"{self.root}/runs/{run_id}"
-            previous = [parts[m] for m in touched if m in parts]
-            candidates = batch.drop("fl_month")
-            if previous:
-                earlier = self.spark.read.schema(CURRENT_SCHEMA).parquet(*previous)
-                candidates = candidates.unionByName(earlier)
-            if touched:
-                merged = latest_per_flight(candidates).withColumn("fl_month", _month())
-                merged.write.mode("errorifexists").partitionBy("fl_month").parquet(f"{run_dir}/data")
-            all_files.write.mode("errorifexists").parquet(f"{run_dir}/loaded_files")
+            has_key = F.col("fl_date").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col(
+                "origin").isNotNull() & F.col("op_unique_carrier").isNotNull()
+            files = fresh.groupBy("source_file").agg(F.collect_set(F.when(has_key, self.period_of())).alias("periods"))
+            summary = files.agg(F.count("*").alias("files"), F.array_distinct(F.flatten(F.collect_set("periods"))).alias("periods")).first()
+            if not summary["files"]:
+                return newest["version"]
+            periods = sorted(summary["periods"])  # bounded by the calendar, not the data
+            run_id = self.new_run()
+            if periods:
+                with self._stored(newest, periods) as stored:
+                    merged = self.merge(stored, keyed_rows(fresh)).withColumn("period", self.period_of())
+                    self._write(merged, newest["buckets"], run_id)
+            files.select("source_file", F.lit(run_id).alias("run_id")).write.mode("append").parquet(f"{self.root}/loaded_files")
         finally:
             fresh.unpersist()
+        return self._replace(newest, periods, run_id)
 
-        new_parts = dict(parts)
-        for m in touched:
-            new_parts[m] = f"{run_dir}/data/fl_month={m}"
-        self._commit(version + 1, run_id, new_parts, summary["files"])
-        return version + 1
 
-    def _commit(self, version: int, run_id: str, parts: dict[str, str], n_files: int) -> None:
-        row = [(version, run_id, datetime.now(timezone.utc), parts, n_files)]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+class CurrentFlightsTable(DeliveryTable):
+    """A current-flights table kept under ``root`` and loaded run by run."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+        super().__init__(spark, root, CURRENT_SCHEMA, FLIGHT_KEY, buckets=buckets)
+
+    def merge(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The newer of a flight's stored row and its newest delivered one."""
+        order = ["ingested_at", "row_id"]
+        packed = F.struct(*order, *(c for c in CURRENT_SCHEMA.fieldNames() if c not in [*FLIGHT_KEY, *order]))
+        newest = latest_per_flight(new).select(*FLIGHT_KEY, packed.alias("new"))
+        both = stored.select(*FLIGHT_KEY, packed.alias("old")).join(newest, FLIGHT_KEY, "full")
+        return self._unpacked(both.select(*FLIGHT_KEY, F.greatest("old", "new").alias("value")))
 
 
 def correction_profile(raw: DataFrame) -> DataFrame:

@@ -72,6 +72,8 @@ BATCH_JOBS = {
     "CANCELLATION_RATES": batch.cancellation_rates,
     "REBOOKING_OPTIONS": batch.rebooking_options,
     "MISSED_CONNECTIONS": batch.missed_connections,
+    "FLIGHT_VERSION_HISTORY": composed.flight_version_history,
+    "INCREMENTAL_CARRIER_MONTHS": composed.incremental_carrier_months,
     "STRICT_SCRIPT_RUN": composed.strict_script_run,
     "QUICK_START_REPORT": composed.quick_start_report,
     "DASHBOARD_REFRESH": composed.dashboard_refresh,

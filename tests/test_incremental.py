@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from compare import assert_same_rows
 from conftest import duck_for
 from tarmac.plans.composed import INCREMENTAL_LOAD_SQL
 from tarmac.plans.batch import raw_flights
-from tarmac.sources.incremental import CurrentFlightsTable
+from tarmac.plans import batch_sql
+from tarmac.sources.carrier_months import CarrierMonthsTable
+from tarmac.sources.history import FlightHistoryTable
+from tarmac.sources.incremental import CurrentFlightsTable, keyed_rows
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +27,14 @@ def _table(spark, scratch_dir):
     return CurrentFlightsTable(spark, f"{scratch_dir}/current-{uuid.uuid4().hex[:8]}")
 
 
+def _history(spark, scratch_dir):
+    return FlightHistoryTable(spark, f"{scratch_dir}/history-{uuid.uuid4().hex[:8]}")
+
+
+def _months(spark, scratch_dir):
+    return CarrierMonthsTable(spark, f"{scratch_dir}/months-{uuid.uuid4().hex[:8]}")
+
+
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -76,3 +88,61 @@ def test_month_with_only_keyless_rows(spark, scratch_dir, sf0001, expected):
     assert table.load(keyless) == 1
     table.load(raw)
     assert_same_rows(_rows(table.current()), expected)
+
+
+@pytest.mark.parametrize("make, sql", [(_history, "FLIGHT_VERSION_HISTORY"), (_months, "INCREMENTAL_CARRIER_MONTHS")])
+def test_any_order_of_runs_repeats_and_a_stop(spark, scratch_dir, sf0001, monkeypatch, make, sql):
+    raw = raw_flights(spark, sf0001)
+    table = make(spark, scratch_dir)
+    table.load(raw.where(F.col("source_file") >= "feeds/ontime/2024/07"))
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before commit")
+
+    monkeypatch.setattr(table, "_commit", stopped)
+    with pytest.raises(RuntimeError):
+        table.load(raw.where(F.col("source_file") >= "feeds/ontime/2024"))
+    monkeypatch.undo()
+    table.load(raw.where(F.col("source_file") < "feeds/ontime/2023/03"))
+    version = table.load(raw)
+    assert table.load(raw) == version, "nothing new"
+    expected = duck_for(sf0001).execute(getattr(batch_sql, sql)).fetchall()
+    assert_same_rows(_rows(table.current()), expected)
+
+
+def test_history_gives_flights_as_they_stood(spark, scratch_dir, sf0001, expected):
+    raw = raw_flights(spark, sf0001)
+    table = _history(spark, scratch_dir)
+    table.load(raw)
+    time = datetime(2024, 2, 1, tzinfo=timezone.utc)
+    then = duck_for(sf0001).execute(INCREMENTAL_LOAD_SQL.replace("WHERE fl_date", f"WHERE ingested_at <= '{time}' AND fl_date")).fetchall()
+    kept = [0, 1, 2, 3, 4, 5, 6, 7]
+    columns = ["fl_date", "carrier", "op_carrier_fl_num", "origin", "row_id", "dep_delay", "arr_delay", "cancelled"]
+    assert_same_rows(_rows(table.as_of(time).select(*columns)), [[r[i] for i in kept] for r in then])
+    assert_same_rows(_rows(table.current().where("valid_to is null").select(*columns)), [[r[i] for i in kept] for r in expected])
+
+
+def test_untouched_months_stay_where_they_are(spark, scratch_dir, sf0001):
+    raw = raw_flights(spark, sf0001)
+    table = _months(spark, scratch_dir)
+    table.load(raw.where("fl_date < '2023-06-01'"))
+    before = table.newest()["partitions"]
+    table.load(raw.where("fl_date between '2023-07-01' and '2023-08-31'").withColumn("source_file", F.concat(F.lit("later/"), "source_file")))
+    after = table.newest()["partitions"]
+    assert {m: after[m] for m in before} == before and set(after) - set(before) == {"2023-07", "2023-08"}
+
+
+def test_stored_flights_are_not_shuffled(spark, scratch_dir, sf0001):
+    raw = raw_flights(spark, sf0001)
+    table = _table(spark, scratch_dir)
+    table.load(raw)
+    newest = table.newest()
+    with table._stored(newest, list(newest["partitions"])) as stored:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            plan = table.merge(stored, keyed_rows(raw))._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1, "only the delivered rows are shuffled"
+    assert not any(t.name.startswith(("stored_", "written_")) for t in spark.catalog.listTables())
