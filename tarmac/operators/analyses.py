@@ -1,13 +1,12 @@
 """Grouped punctuality analyses over clean flights.
 
-Each analysis is a single ``groupBy().agg()``: Spark aggregates every map task
-locally first (partial aggregation), so only one small row per group and task
-crosses the shuffle and a hot key, such as a hub airport holding a tenth of
-all departures, never lands whole in one task. Percentiles use
-``percentile_approx`` with one shared sketch per group for all requested
-percentages; the sketch is mergeable, its size grows with ``accuracy`` and
-only logarithmically with the group size, and its rank error is at most
-n / accuracy.
+Each analysis is a grouped aggregate: Spark aggregates every map task locally first, so
+only small rows cross the shuffle and a hot key, such as a hub airport holding a tenth of
+all departures, never lands whole in one task.
+
+Percentiles are exact. Delays are whole minutes, so a group has few distinct ones however
+many flights it has: flights are first counted per delay value, and the percentiles, means
+and spread of a group are then read off those counts.
 
 Rounding follows the reports: ``rN`` rounds half away from zero on the
 decimal value (Spark ``round``).
@@ -15,13 +14,13 @@ decimal value (Spark ``round``).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_up
 
-DEFAULT_ACCURACY = 10_000
-
 DEP = "Departure_Delay"
 ARR = "Arrival_Delay"
 
@@ -30,69 +29,71 @@ def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
-def _percentiles(col: str, probs: list[float], accuracy: int) -> F.Column:
-    return F.percentile_approx(col, probs, accuracy)
+def _from_counts(clean: DataFrame, keys: list[str], delay: str, percentiles: dict[str, str], means: list[str]) -> DataFrame:
+    """One row per group: ``keys``, ``flights``, ``mean``, ``least``, ``most`` and ``spread`` of the delay, its percentiles
+    (name -> share, as text) and the means of other columns under their own names.
+
+    A percentile is the smallest delay with at least that share of the group's flights at or below it.
+    """
+    counts = clean.groupBy(*keys, F.col(delay).alias("_delay")).agg(
+        F.count("*").alias("_n"), *(F.sum(c).alias(f"_sum_{c}") for c in means), *(F.count(c).alias(f"_count_{c}") for c in means))
+    group = Window.partitionBy(*keys)
+    counts = counts.withColumns({
+        "_up_to": F.sum("_n").over(group.orderBy("_delay")), "_flights": F.sum("_n").over(group),
+        "_mean": F.sum(F.col("_delay") * F.col("_n")).over(group) / F.sum("_n").over(group),
+    })
+    return counts.groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("flights"), F.first("_mean").alias("mean"), F.min("_delay").alias("least"), F.max("_delay").alias("most"),
+        F.sqrt(F.sum(F.col("_n") * (F.col("_delay") - F.col("_mean")) ** 2) / F.sum("_n")).alias("spread"),
+        *(F.min(F.when(F.col("_up_to") >= F.col("_flights") * F.lit(Decimal(p)), F.col("_delay"))).alias(name) for name, p in percentiles.items()),
+        *((F.sum(f"_sum_{c}") / F.nullif(F.sum(f"_count_{c}"), F.lit(0))).alias(c) for c in means),
+    )
 
 
-def carrier_benchmark(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def carrier_benchmark(clean: DataFrame) -> DataFrame:
     """Per carrier: flights, mean delays, p75/p95 departure delay, cancel rate, spread.
 
     Ordered by the rounded mean departure delay (latest carriers first), then
     Airline with nulls last.
     """
-    agg = clean.groupBy("Airline", "Airline_Name").agg(
-        _count().alias("Total_Flights"),
-        round_half_up(F.avg(DEP), 2).alias("Avg_Departure_Delay"),
-        round_half_up(F.avg(ARR), 2).alias("Avg_Arrival_Delay"),
-        _percentiles(DEP, [0.75, 0.95], accuracy).alias("_p"),
-        round_half_up(F.avg("Cancelled"), 4).alias("Cancellation_Rate"),
-        round_half_up(F.stddev_pop(DEP), 2).alias("Delay_StdDev"),
-    )
-    return agg.select(
-        "Airline", "Airline_Name", "Total_Flights", "Avg_Departure_Delay", "Avg_Arrival_Delay",
-        round_half_up(F.col("_p")[0], 2).alias("P75_Departure_Delay"),
-        round_half_up(F.col("_p")[1], 2).alias("P95_Departure_Delay"),
-        "Cancellation_Rate", "Delay_StdDev",
+    found = _from_counts(clean, ["Airline", "Airline_Name"], DEP, {"p75": "0.75", "p95": "0.95"}, [ARR, "Cancelled"])
+    return found.select(
+        "Airline", "Airline_Name", F.col("flights").alias("Total_Flights"),
+        round_half_up("mean", 2).alias("Avg_Departure_Delay"), round_half_up(ARR, 2).alias("Avg_Arrival_Delay"),
+        round_half_up("p75", 2).alias("P75_Departure_Delay"), round_half_up("p95", 2).alias("P95_Departure_Delay"),
+        round_half_up("Cancelled", 4).alias("Cancellation_Rate"), round_half_up("spread", 2).alias("Delay_StdDev"),
     ).orderBy(F.desc("Avg_Departure_Delay"), F.asc_nulls_last("Airline"))
 
 
-def airport_performance(
-    clean: DataFrame, min_flights: int = 50, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def airport_performance(clean: DataFrame, min_flights: int = 50) -> DataFrame:
     """Per origin airport (code, city, state) with at least ``min_flights`` rows."""
-    agg = clean.groupBy("Origin_Airport", "Origin_City", "Origin_State").agg(
-        _count().alias("Flight_Count"),
-        round_half_up(F.avg(DEP), 2).alias("Avg_Departure_Delay"),
-        round_half_up(F.percentile_approx(DEP, 0.9, accuracy), 2).alias("P90_Delay"),
-        round_half_up(F.avg("Cancelled"), 4).alias("Cancellation_Rate"),
+    found = _from_counts(clean, ["Origin_Airport", "Origin_City", "Origin_State"], DEP, {"p90": "0.9"}, ["Cancelled"])
+    return found.where(F.col("flights") >= min_flights).select(
+        "Origin_Airport", "Origin_City", "Origin_State", F.col("flights").alias("Flight_Count"),
+        round_half_up("mean", 2).alias("Avg_Departure_Delay"), round_half_up("p90", 2).alias("P90_Delay"),
+        round_half_up("Cancelled", 4).alias("Cancellation_Rate"),
     )
-    return agg.where(F.col("Flight_Count") >= min_flights)
 
 
-def arrival_performance(
-    clean: DataFrame, min_flights: int = 50, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def arrival_performance(clean: DataFrame, min_flights: int = 50) -> DataFrame:
     """Arrival side of the airport analysis: per destination with at least ``min_flights``."""
-    agg = clean.groupBy("Destination_Airport", "Destination_City", "Destination_State").agg(
-        _count().alias("Flight_Count"),
-        round_half_up(F.avg(ARR), 2).alias("Avg_Arrival_Delay"),
-        round_half_up(F.percentile_approx(ARR, 0.9, accuracy), 2).alias("P90_Arrival_Delay"),
-        round_half_up(F.avg("Cancelled"), 4).alias("Cancellation_Rate"),
+    found = _from_counts(
+        clean, ["Destination_Airport", "Destination_City", "Destination_State"], ARR, {"p90": "0.9"}, ["Cancelled"])
+    return found.where(F.col("flights") >= min_flights).select(
+        "Destination_Airport", "Destination_City", "Destination_State", F.col("flights").alias("Flight_Count"),
+        round_half_up("mean", 2).alias("Avg_Arrival_Delay"), round_half_up("p90", 2).alias("P90_Arrival_Delay"),
+        round_half_up("Cancelled", 4).alias("Cancellation_Rate"),
     )
-    return agg.where(F.col("Flight_Count") >= min_flights)
 
 
-def monthly_trends(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def monthly_trends(clean: DataFrame) -> DataFrame:
     """Per month of year as delivered (years merge; 0, 13 and null stay), in month order."""
-    agg = clean.groupBy("Month").agg(
-        _count().alias("Total_Flights"),
-        round_half_up(F.avg(DEP), 2).alias("Avg_Delay"),
-        round_half_up(F.avg(ARR), 2).alias("Avg_Arrival_Delay"),
-        round_half_up(F.percentile_approx(DEP, 0.75, accuracy), 2).alias("P75_Delay"),
-        round_half_up(F.avg("Cancelled"), 4).alias("Cancellation_Rate"),
-        round_half_up(F.stddev_pop(DEP), 2).alias("Delay_StdDev"),
-    )
-    return agg.orderBy(F.asc_nulls_first("Month"))
+    found = _from_counts(clean, ["Month"], DEP, {"p75": "0.75"}, [ARR, "Cancelled"])
+    return found.select(
+        "Month", F.col("flights").alias("Total_Flights"), round_half_up("mean", 2).alias("Avg_Delay"),
+        round_half_up(ARR, 2).alias("Avg_Arrival_Delay"), round_half_up("p75", 2).alias("P75_Delay"),
+        round_half_up("Cancelled", 4).alias("Cancellation_Rate"), round_half_up("spread", 2).alias("Delay_StdDev"),
+    ).orderBy(F.asc_nulls_first("Month"))
 
 
 def high_delay_routes(clean: DataFrame, threshold: float = 60, min_count: int = 5) -> DataFrame:
@@ -142,26 +143,17 @@ def carrier_routes(clean: DataFrame, min_flights: int = 10) -> DataFrame:
     )
 
 
-def summary_statistics(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def summary_statistics(clean: DataFrame) -> DataFrame:
     """One row: count, departure-delay mean/min/max/median/p95/spread, cancel rate, distance.
 
     Only Avg_Distance is rounded (2 places). With no rows, Total_Flights is 0
     and the rest null.
     """
-    agg = clean.agg(
-        _count().alias("Total_Flights"),
-        F.avg(DEP).alias("Avg_Departure_Delay"),
-        F.min(DEP).alias("Min_Delay"),
-        F.max(DEP).alias("Max_Delay"),
-        _percentiles(DEP, [0.5, 0.95], accuracy).alias("_p"),
-        F.stddev_pop(DEP).alias("StdDev"),
-        F.avg("Cancelled").alias("Cancellation_Rate"),
-        round_half_up(F.avg("Distance"), 2).alias("Avg_Distance"),
-    )
-    return agg.select(
-        "Total_Flights", "Avg_Departure_Delay", "Min_Delay", "Max_Delay",
-        F.col("_p")[0].alias("Median_Delay"), F.col("_p")[1].alias("P95_Delay"),
-        "StdDev", "Cancellation_Rate", "Avg_Distance",
+    found = _from_counts(clean, [], DEP, {"p50": "0.5", "p95": "0.95"}, ["Cancelled", "Distance"])
+    return found.select(
+        F.col("flights").alias("Total_Flights"), F.col("mean").alias("Avg_Departure_Delay"), F.col("least").alias("Min_Delay"),
+        F.col("most").alias("Max_Delay"), F.col("p50").alias("Median_Delay"), F.col("p95").alias("P95_Delay"),
+        F.col("spread").alias("StdDev"), F.col("Cancelled").alias("Cancellation_Rate"), round_half_up("Distance", 2).alias("Avg_Distance"),
     )
 
 
@@ -223,17 +215,16 @@ def busiest_routes(clean: DataFrame) -> DataFrame:
     )
 
 
-def route_delay_profile(
-    clean: DataFrame, threshold: float = 60, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def route_delay_profile(clean: DataFrame, threshold: float = 60) -> DataFrame:
     """Per directed route, all flights: count, mean and p90 delay, cancel rate, late share, distance."""
-    return clean.groupBy("Origin_Airport", "Destination_Airport").agg(
-        _count().alias("Flights"),
-        round_half_up(F.avg(DEP), 2).alias("Avg_Departure_Delay"),
-        round_half_up(F.percentile_approx(DEP, 0.9, accuracy), 2).alias("P90_Delay"),
-        round_half_up(F.avg("Cancelled"), 4).alias("Cancellation_Rate"),
-        round_half_up(F.avg((F.col(DEP) > F.lit(threshold)).cast("double")), 4).alias("High_Delay_Share"),
-        round_half_up(F.avg("Distance"), 0).alias("Avg_Distance"),
+    late = (F.col(DEP) > F.lit(threshold)).cast("double")
+    found = _from_counts(
+        clean.withColumn("Late", late), ["Origin_Airport", "Destination_Airport"], DEP, {"p90": "0.9"}, ["Cancelled", "Late", "Distance"])
+    return found.select(
+        "Origin_Airport", "Destination_Airport", F.col("flights").alias("Flights"),
+        round_half_up("mean", 2).alias("Avg_Departure_Delay"), round_half_up("p90", 2).alias("P90_Delay"),
+        round_half_up("Cancelled", 4).alias("Cancellation_Rate"), round_half_up("Late", 4).alias("High_Delay_Share"),
+        round_half_up("Distance", 0).alias("Avg_Distance"),
     )
 
 

@@ -21,7 +21,7 @@ from tarmac.operators.cleaning import CANONICAL_SCHEMA, canonical_flights, stric
 from tarmac.operators.synthetic import generate_flights as generate
 from tarmac.plans.batch import airports_table, clean, raw_flights
 from tarmac.plans.engine import FlightAnalytics
-from tarmac.plans.workspace import scratch_path, stable_path
+from tarmac.plans.workspace import scratch_path, stable_path, write_tables
 from tarmac.sources import files
 from tarmac.sources.carrier_months import CarrierMonthsTable
 from tarmac.sources.flights import FLIGHT_RECORDS_SCHEMA, RAW_FLIGHT_COLUMNS, load_flights, table_path
@@ -67,11 +67,10 @@ def strict_script_to(spark: SparkSession, strict: DataFrame, output_dir: str) ->
     strict = strict.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = strict_script(strict)
-        for field in fields(results):
-            getattr(results, field.name).write.mode("errorifexists").parquet(f"{output_dir}/{field.name}")
+        written = write_tables(spark, {field.name: getattr(results, field.name) for field in fields(results)}, output_dir)
     finally:
         strict.unpersist()
-    return spark.read.schema(results.worst_carriers.schema).parquet(f"{output_dir}/worst_carriers")
+    return written["worst_carriers"]
 
 
 # -- the demo run ----------------------------------------------------------------------
@@ -110,11 +109,8 @@ def quick_start_to(spark: SparkSession, raw: DataFrame, output_dir: str) -> Data
         engine.write_results(output_dir)
     finally:
         engine.release()
-    written = quick_start(engine)
-    for name, table in written.items():
-        if name not in engine.ANALYSES:
-            table.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
-    return spark.read.schema(written["key_findings"].schema).parquet(f"{output_dir}/key_findings")
+    rest = {name: df for name, df in quick_start(engine).items() if name not in engine.ANALYSES}
+    return write_tables(spark, rest, output_dir)["key_findings"]
 
 
 # -- the dashboard refresh ------------------------------------------------------------
@@ -137,11 +133,10 @@ def dashboard_refresh_to(spark: SparkSession, clean_df: DataFrame, output_dir: s
             "airport_report": reports.airport_report(analyses.airport_performance(clean_df)),
             "travel_report": reports.travel_report(scored),
         }
-        for name, table in tables.items():
-            table.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+        written = write_tables(spark, tables, output_dir)
     finally:
         bench.unpersist()
-    return spark.read.parquet(f"{output_dir}/headline_metrics")
+    return written["headline_metrics"]
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

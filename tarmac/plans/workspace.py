@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +43,15 @@ def stable_path(spark: SparkSession, name: str, key: str) -> str:
     """
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tarmac/{name}-{digest}"
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str, at_once: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables under their names, several at a time, and return them as read back."""
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(write, tables))
+    return {name: spark.read.schema(df.schema).parquet(f"{output_dir}/{name}") for name, df in tables.items()}

@@ -65,7 +65,7 @@ def test_unknown_and_null_codes_share_a_name_but_not_a_group(hand):
 
 
 def test_carrier_benchmark_values(hand):
-    aa = {r.Airline: r for r in analyses.carrier_benchmark(clean_flights(hand), accuracy=1_000_000).collect()}["AA"]
+    aa = {r.Airline: r for r in analyses.carrier_benchmark(clean_flights(hand)).collect()}["AA"]
     assert aa.Total_Flights == 4
     assert aa.Avg_Departure_Delay == 133.0 and aa.Avg_Arrival_Delay == 157.5
     assert aa.P75_Departure_Delay == 61.0 and aa.P95_Departure_Delay == 401.0
@@ -98,7 +98,7 @@ def test_minimum_counts_leave_empty_results_with_full_schema(hand):
 
 
 def test_summary_median_is_an_observed_value(hand):
-    s = analyses.summary_statistics(clean_flights(hand), accuracy=1_000_000).first()
+    s = analyses.summary_statistics(clean_flights(hand)).first()
     assert s.Avg_Departure_Delay == 75.75 and s.Median_Delay == 10.0
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tarmac.plans import batch
 
 
@@ -45,10 +47,14 @@ def test_top_k_without_full_sort(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_percentiles_share_one_partial_aggregate(spark, sf0001):
-    plan = plan_of(batch.carrier_benchmark(spark, sf0001))
-    assert plan.count("percentile_approx") >= 1
-    assert "partial_percentile_approx" in plan
+@pytest.mark.parametrize("job", [
+    batch.carrier_benchmark, batch.airport_performance, batch.arrival_performance, batch.monthly_trends, batch.summary_statistics,
+    batch.route_delay_profile,
+])
+def test_percentiles_come_from_counts(spark, sf0001, job):
+    plan = plan_of(job(spark, sf0001))
+    assert "percentile" not in plan
+    assert plan.count("FileScan") == 1 and "partial_count(1)" in plan
 
 
 def test_scale_settings_size_partitions_from_input():

@@ -58,7 +58,7 @@ def test_model_input_keeps_one_row_per_hot_row_id(spark):
 
 def test_hub_aggregates_are_exact(spark):
     raw = skewed_feed(spark)
-    bench = {r.Airline: r for r in analyses.carrier_benchmark(clean_flights(raw), accuracy=1_000_000).collect()}
+    bench = {r.Airline: r for r in analyses.carrier_benchmark(clean_flights(raw)).collect()}
     expected = raw.groupBy("op_unique_carrier").agg(F.count("*").alias("n"), F.avg("dep_delay").alias("m")).collect()
     for r in expected:
         assert bench[r.op_unique_carrier].Total_Flights == r.n
