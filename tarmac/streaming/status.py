@@ -26,11 +26,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import normalized_text
 from tarmac.functions.lookups import FLIGHT_STATUSES
 from tarmac.sources.flights import STATUS_EVENTS_SCHEMA
+from tarmac.sources.keyed import KeyedTable
 
 MAX_LATENESS = "3 hours"
 FLIGHT = ["fl_date", "carrier", "flight_number", "origin"]
@@ -258,26 +260,42 @@ def latest_status_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_status(
+STATUS_TABLE_SCHEMA = T.StructType([
+    T.StructField("fl_date", T.DateType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("flight_number", T.IntegerType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("latest_status", T.StringType()),
+    T.StructField("latest_event_time", T.TimestampType()),
+    T.StructField("dep_delay", T.DoubleType()),
+    T.StructField("arr_delay", T.DoubleType()),
+    T.StructField("messages", T.LongType()),
+])
+
+
+def start_upserts(
     spark: SparkSession,
-    source_dir: str,
+    changes: DataFrame,
     table_dir: str,
+    schema: T.StructType,
     checkpoint_dir: str,
-    files_per_batch: int | None = None,
     available_now: bool = True,
     partitions: int | None = None,
+    period: str = "yyyy-MM",
 ) -> StreamingQuery:
-    """Keep per-flight state across micro-batches and upsert changed flights into a keyed table.
+    """Write each micro-batch's changed flights (``changes``, a stream) into a table of one row per flight.
 
-    Each micro-batch appends its changed flights, tagged with the batch id,
-    to ``table_dir``; ``current_status`` reads the newest row per flight. A
-    replayed batch writes identical rows under the same batch id, so a
-    restart from the checkpoint cannot change the result.
+    Only the periods that the changed flights fall in are rewritten; where most messages are
+    about the last days, days (``yyyy-MM-dd``) keep that small. A replayed batch
+    replaces rows by equal ones, so a restart from the checkpoint cannot change the result. The changes
+    are written down first, so that merging them never works out the stream's state again.
     """
-    changes = latest_status_changes(read_status_stream(spark, source_dir, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
+        session = batch.sparkSession
+        changed = f"{table_dir}/changes/{KeyedTable.new_run()}"
+        batch.write.parquet(changed)
+        KeyedTable(session, table_dir, schema, FLIGHT, period).upsert(session.read.schema(schema).parquet(changed))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -285,22 +303,24 @@ def start_latest_status(
         return writer.start()
 
 
-def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The flight-keyed status table: each flight's row from its latest batch."""
-    changes = spark.read.parquet(table_dir)
-    cols = [c for c in changes.columns if c not in FLIGHT and c != "batch_id"]
-    newest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return changes.groupBy(*FLIGHT).agg(newest.alias("v")).select(*FLIGHT, *[F.col(f"v.{c}").alias(c) for c in cols])
-
+def start_latest_status(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    partitions: int | None = None,
+    period: str = "yyyy-MM",
+) -> StreamingQuery:
+    """Keep per-flight state across micro-batches and upsert changed flights into a table keyed by flight."""
+    changes = latest_status_changes(read_status_stream(spark, source_dir, files_per_batch))
+    return start_upserts(spark, changes, table_dir, STATUS_TABLE_SCHEMA, checkpoint_dir, available_now, partitions, period)
 
-def compact_status(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the flight-keyed status table (one row per flight) to a new folder and return it.
 
-    Readers of the snapshot no longer merge the change log; the change log
-    itself is left as it is.
-    """
-    current_status(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table that ``start_latest_status`` keeps: one row per flight."""
+    return KeyedTable(spark, table_dir, STATUS_TABLE_SCHEMA, FLIGHT).current()
 
 
 # -- exactly-once landing ----------------------------------------------------------------

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tarmac.sources.flights import STATUS_EVENTS_SCHEMA, read_status_events, table_path
-from tarmac.streaming import status
+from tarmac.sources.keyed import KeyedTable
+from tarmac.streaming import arrivals, status
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 
@@ -92,8 +93,49 @@ def test_latest_status_and_restart(spark, work):
     assert got[5].latest_status == "ARRIVED" and got[5].arr_delay == 3.0 and got[5].messages == 2
     assert got[1].latest_status == "BOGUS" and got[1].dep_delay == 5.0 and got[1].messages == 3
     assert got[3].messages == 1
-    snapshot = status.compact_status(spark, table, f"{work}/snapshot")
-    assert {r.flight_number: r for r in snapshot.collect()} == got
+    # a batch that is replayed after its table was written leaves one row per flight
+    stored = KeyedTable(spark, table, status.STATUS_TABLE_SCHEMA, status.FLIGHT)
+    version = stored.upsert(stored.current().where("flight_number in (1, 5)"))
+    assert version == stored.version()
+    assert sorted(r.flight_number for r in status.current_status(spark, table).collect()) == sorted(expected)
+
+
+def _flight(number, day, delays, carrier="XX", minute=0):
+    """Made-up departure and arrival messages of one flight."""
+    time = dt.datetime.combine(day, dt.time(8)) + dt.timedelta(minutes=minute)
+    return [(number * 10 + i, day, carrier, number, "AAA", "BBB", text, delay, time + dt.timedelta(hours=i), time + dt.timedelta(hours=i), "test")
+            for i, (text, delay) in enumerate(delays)]
+
+
+def test_arrival_estimates_across_a_restart(spark, work):
+    cut = dt.date(2024, 7, 1)
+    past = [m for i in range(1, 60) for m in _flight(i, dt.date(2024, 6, 1), [("DEPARTED", 10.0), (" arrived", 10.0 - i % 3 * 4)], "XX" if i % 2 else "YY")]
+    past += _flight(90, cut, [("DEPARTED", 0.0), ("ARRIVED", 500.0)])
+    model = arrivals.learn_or_load(spark, spark.createDataFrame(past, STATUS_EVENTS_SCHEMA), cut, f"{work}/model")
+    again = arrivals.learn_or_load(spark, spark.createDataFrame([], STATUS_EVENTS_SCHEMA), cut, f"{work}/model")
+    assert {r.carrier: r.change for r in model.collect()} == {r.carrier: r.change for r in again.collect()} == {None: -4, "XX": -4, "YY": -4}
+
+    first = [_flight(101, cut, [("DEPARTED", 30.0)]), _flight(102, cut, [("DEPARTED", 5.0)], "ZZ") + _flight(103, dt.date(2024, 6, 30), [("DEPARTED", 5.0)])]
+    later = [
+        _flight(101, cut, [("DEPARTED", 30.0)]),  # repeated
+        [(1, *_flight(101, cut, [("departed", 50.0)], minute=20)[0][1:])] + _flight(104, cut, [("DEPARTED", None)]) + _flight(105, cut, [("CANCELLED", 9.0)]),
+        [(2, *_flight(101, cut, [("DEPARTED", 99.0)], minute=-20)[0][1:])],  # late, and not the last departure
+    ]
+    table, ckpt = f"{work}/estimates", f"{work}/ck"
+    arrivals.start_arrival_estimates(spark, _land(spark, f"{work}/landing", first), model, cut, table, ckpt, files_per_batch=1).awaitTermination()
+    assert {r.flight_number: r.est_arr_delay for r in arrivals.current_estimates(spark, table).collect()} == {101: 26, 102: 1}
+    _land(spark, f"{work}/landing2", later)
+    arrivals.start_arrival_estimates(spark, f"{work}/landing*/arrival_*", again, cut, table, ckpt, files_per_batch=1).awaitTermination()
+    assert {r.flight_number: (r.dep_delay, r.est_arr_delay) for r in arrivals.current_estimates(spark, table).collect()} == {101: (50, 46), 102: (5, 1)}
+
+
+def test_arrival_estimates_beat_the_departure_delay(spark, sf01):
+    events = read_status_events(spark, table_path(sf01, "flight_status_events"))
+    cut = dt.date(2024, 7, 1)
+    flights = status.latest_status_changes(events.where(F.col("fl_date") >= F.lit(cut))).where("dep_delay is not null and arr_delay is not null")
+    estimate = arrivals.estimated_arrival(arrivals.learn_changes(events, cut), F.col("dep_delay"), F.col("carrier"))
+    errors = flights.agg(F.avg(F.abs(F.col("arr_delay") - estimate)), F.avg(F.abs(F.col("arr_delay") - F.col("dep_delay")))).first()
+    assert errors[0] <= 0.9 * errors[1]
 
 
 def test_ingest_lands_each_message_once(spark, work):
