@@ -156,3 +156,25 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, max_
     return prints.join(named, prints["fingerprint"] == named["print"], "left").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """One document of each group of ``near_duplicates``: the one with the smallest key.
+
+    Documents of different groups all stay, also if they share a key; of rows repeated with the same key
+    and text one stays. Documents without a key all stay.
+    """
+    text_key = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key")
+    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), text_key)
+    prints = stored(score_texts(
+        keyed, "text", ["key", "text_key"],
+        lambda column: {"print": pa.array([_fingerprint((x.as_py() or "").encode(), shingle) for x in column], pa.int64())}, "print long"), "fingerprints")
+    roots = connected_components(links(prints.select("print").distinct(), max_distance)).withColumnRenamed("node", "print")
+    grouped = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rows = grouped.groupBy("root", "key", "text_key").agg(F.count("*").alias("copies"))
+    first = rows.groupBy("root").agg(F.min(F.struct("key", "text_key", "copies")).alias("first")).select("first.*")
+
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key).alias("key"), text_key)
+    kept = whole.join(first, ["key", "text_key"])
+    once = kept.where("copies = 1").select("doc").union(kept.where("copies > 1").dropDuplicates(["key", "text_key"]).select("doc"))
+    return once.union(whole.where("key is null").select("doc")).select("doc.*")
