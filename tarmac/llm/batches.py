@@ -19,15 +19,44 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
+def _write(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")  # what the write shuffled is of no use afterwards
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
     executor never forces the earlier steps to run again.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, name)[0]
+
+
+class Steps:
+    """Stored tables that only later steps of the same job read, and that are deleted after those."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        self._written.append(_write(df, name))
+        return self._written[-1][0]
+
+    def delete(self) -> None:
+        """Delete what this object wrote. Whatever was made from it must be stored by then."""
+        while self._written:
+            table, path = self._written.pop()
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def key_bitmap(keys: DataFrame, column: str, bits: int) -> np.ndarray:
