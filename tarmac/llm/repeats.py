@@ -1,15 +1,17 @@
 """Removal of long strings that an earlier document holds too.
 
 Every string of the given length has an anchor: the place in it where a short
-hash is smallest. Equal strings have equal anchors, so strings are compared
-only with those of the same anchor, and only where that occurs more than once.
-The strings of an anchor are sorted by polynomial prefix hashes; equal
-neighbours are then compared byte by byte.
+hash is smallest. Equal strings have equal anchors at the same distance from their
+start, so only suffixes that agree in both are sorted, and only where several do.
+The sort is a mergesort. It compares two suffixes by their longest common extension, which a
+binary search over polynomial prefix hashes finds. Neighbours that agree over the whole length are
+then compared byte by byte.
 
 Before that, texts are cut into chunks at places that their content decides. Of
 equal chunks only the earliest document's takes part in the comparison, as the
 others go whole. A passage with many copies is therefore compared at its edges
-only, where the chunks differ.
+only, where the chunks differ. Strings of an anchor that very many chunks hold are grouped
+by their text, which Spark aggregates before it shuffles, so no task meets all of them.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import key_bitmap, stored, text_bytes
+from tarmac.llm.batches import Steps, key_bitmap, stored, text_bytes
 
 ANCHOR = 20
 #: a chunk has this many anchors on average; a power of two
 CHUNK = 16
+#: runs of strings up to which one task sorts all of an anchor
+MOST_RUNS = 1000
 _BITMAP_BITS = 28
+_CROWDED_BITS = 22
 _BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -54,6 +59,17 @@ class Hashes:
         value = (self.prefixes[ends] - self.prefixes[starts]) * self.shift[starts]
         return (value ^ (value >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
+    def common(self, one: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
+        """How many bytes, up to ``most``, the suffixes that start at two places have in common."""
+        low, high = np.zeros(len(one), np.int64), np.full(len(one), most)
+        one_start, other_start = self.prefixes[one], self.prefixes[other]
+        one_shift, other_shift = self.shift[one], self.shift[other]
+        for _ in range(most.bit_length()):
+            middle = (low + high + 1) >> 1
+            same = (self.prefixes[one + middle] - one_start) * one_shift == (self.prefixes[other + middle] - other_start) * other_shift
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
 
 class Runs(NamedTuple):
     """Runs of neighbouring strings with the same anchor, one array entry each."""
@@ -62,6 +78,8 @@ class Runs(NamedTuple):
     #: where the first and the last string of the run start
     first: np.ndarray
     last: np.ndarray
+    #: where the anchor is
+    places: np.ndarray
     #: the text that holds the run
     rows: np.ndarray
 
@@ -72,7 +90,7 @@ class Runs(NamedTuple):
 def find_runs(text: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
     """All strings of ``length`` bytes in the texts between the bounds, as runs."""
     if len(text) < length:
-        return Runs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return Runs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
     hashes = Hashes(text).of(slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, len(text) + 1))
     places = np.uint64((1 << 20) - 1)
     smallest = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64)
@@ -88,7 +106,7 @@ def find_runs(text: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
     last = np.append(first[1:], len(anchor)) - 1
     kept = anchor[first] >= 0
     first, last = first[kept], last[kept]
-    return Runs(hashes[anchor[first]], first, last, np.searchsorted(bounds, first, "right") - 1)
+    return Runs(hashes[anchor[first]], first, last, anchor[first], np.searchsorted(bounds, first, "right") - 1)
 
 
 class Chunks(NamedTuple):
@@ -113,14 +131,9 @@ def find_chunks(text: np.ndarray, runs: Runs, length: int) -> Chunks:
     return Chunks(begins, ends, runs.rows[start], np.frombuffer(digests, np.uint64).reshape(-1, 2), np.cumsum(new) - 1)
 
 
-def _low(keys: np.ndarray) -> np.ndarray:
-    """The bits of a key that its place in a bitmap depends on."""
-    return (keys & np.uint64((1 << _BITMAP_BITS) - 1)).astype(np.int32)
-
-
 def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be among those that the bitmap was made from."""
-    low = _low(keys)
+    low = (keys & np.uint64(8 * len(bits) - 1)).astype(np.int64)
     return (bits[low >> 3] >> (low & 7) & 1).astype(bool)
 
 
@@ -141,47 +154,118 @@ def _blocks(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndar
         row += 1
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by anchor in parts of about ``_BLOCK`` bytes, none of which ends within an anchor."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        size += batch.nbytes
+        if size < _BLOCK:
+            continue
+        table = pa.concat_tables(held)
+        anchors = np.asarray(table["anchor"])
+        cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
+        if cut:
+            yield table.slice(0, cut)
+        held = [table.slice(cut)]
+        size = held[0].nbytes
+    if held:
+        yield pa.concat_tables(held)
+
+
+def sort_suffixes(text: np.ndarray, hashes: Hashes, starts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
+    """The order of suffixes by their first ``length`` bytes within each group; equal ones keep theirs.
+
+    Members of a group lie next to each other. All groups are sorted at once by a mergesort: every suffix
+    finds its place in the neighbouring sorted part by binary search.
+    """
+    order = np.arange(len(starts))
+    first = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
+    sizes = np.diff(np.append(first, len(groups)))
+    begin, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
+    width = 1
+    while width < sizes.max(initial=0):
+        at = np.flatnonzero(end - begin > width)
+        part = (at - begin[at]) // width
+        later = part % 2 == 1
+        others = np.minimum(begin[at] + (part ^ 1) * width, end[at])
+        low, high = others.copy(), np.minimum(others + width, end[at])
+        own = starts[order[at]]
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            theirs, mine = starts[order[middle]], own[open_]
+            common = hashes.common(theirs, mine, length)
+            differ = np.minimum(common, length - 1)
+            before = np.where(common == length, later[open_], text[theirs + differ] < text[mine + differ])
+            low[open_[before]] = middle[before] + 1
+            high[open_[~before]] = middle[~before]
+            open_ = open_[low[open_] < high[open_]]
+        merged = order.copy()
+        merged[begin[at] + (part & ~1) * width + (at - begin[at]) % width + low - others] = order[at]
+        order, width = merged, 2 * width
+    return order
+
+
 def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From runs of strings (key, at, text), those byte ranges that a smaller key has too."""
-    parts = [b for b in batches if b.num_rows]
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts).combine_chunks().sort_by("key")
-    texts = table["text"].combine_chunks().cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    text = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    keys, at = table["key"].combine_chunks(), np.asarray(table["at"])
-    rank = np.asarray(pc.rank(keys, tiebreaker="dense")).astype(np.int64)
-
-    counts = np.diff(offsets) - length + 1
-    row = np.repeat(np.arange(len(counts)), counts)
-    start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[row]
-    hashes = Hashes(text).of(start, start + length)
-    order = np.argsort(hashes, kind="stable")
-    new = np.diff(hashes[order], prepend=hashes[order[0]] + np.uint64(1)) != 0
-    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    again = np.flatnonzero(~new)
-    eights = np.ndarray(len(text) - 7, "<u8", text.data, strides=(1,))
-    same = np.ones(len(again), bool)
-    for i in [*range(0, length - 8, 8), length - 8]:
-        same &= eights[start[order[again]] + i] == eights[start[first[again]] + i]
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = rank[row[first]]
-    for i in order[again[~same]]:  # different strings of equal hash
-        wanted = text[start[i] : start[i] + length].tobytes()
-        alike = [k for k in np.flatnonzero(hashes == hashes[i]) if text[start[k] : start[k] + length].tobytes() == wanted]
-        earliest[i] = rank[row[alike]].min()
-    gone = np.flatnonzero(earliest < rank[row])
-    if not len(gone):
-        return
-    begins = np.flatnonzero(np.diff(gone, prepend=-2) != 1)
-    begins = np.unique(np.concatenate([begins, np.flatnonzero(np.diff(row[gone], prepend=-1))]))
-    ends = np.append(begins[1:], len(gone)) - 1
-    rows, places = row[gone[begins]], start - offsets[row] + at[row]
-    yield pa.RecordBatch.from_arrays(
-        [keys.take(pa.array(rows)), pa.array(places[gone[begins]]), pa.array(places[gone[ends]] + length)],
-        ["key", "begin", "end"])
+    """From runs of strings (anchor, key, at, place, text), by anchor and key, the byte ranges that a smaller key has too."""
+    for table in _whole_anchors(batches):
+        if not len(table):
+            continue
+        texts = table["text"].combine_chunks().cast(pa.large_binary())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        text, offsets = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+        keys, at = table["key"].combine_chunks(), np.asarray(table["at"])
+        rank = np.asarray(pc.rank(keys, tiebreaker="dense")).astype(np.int64)
+        anchors = np.cumsum(np.diff(np.asarray(table["anchor"]), prepend=0) != 0)
+
+        counts = np.diff(offsets) - length + 1
+        row = np.repeat(np.arange(len(counts)), counts)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        group = anchors[row] * length + np.asarray(table["place"])[row] - within
+        several = np.argsort(group, kind="stable")
+        equal = np.diff(group[several]) == 0
+        several = several[np.append(equal, False) | np.append(False, equal)]
+        if not len(several):
+            continue
+        row, within, group = row[several], within[several], group[several]
+        start = offsets[row] + within
+        hashes = Hashes(text)
+        order = sort_suffixes(text, hashes, start, group, length)
+        start, row, within, group = start[order], row[order], within[order], group[order]
+
+        same = np.append(False, (group[1:] == group[:-1]) & (hashes.of(start[1:], start[1:] + length) == hashes.of(start[:-1], start[:-1] + length)))
+        again = np.flatnonzero(same)
+        eights = np.ndarray(len(text) - 7, "<u8", text.data, strides=(1,))
+        alike = np.ones(len(again), bool)
+        for i in [*range(0, length - 8, 8), length - 8]:
+            alike &= eights[start[again] + i] == eights[start[again - 1] + i]
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+        earliest = rank[row[first]]
+        for one in np.unique(group[again[~alike]]):  # different strings of equal hash
+            members = np.flatnonzero(group == one)
+            strings = [text[start[i] : start[i] + length].tobytes() for i in members]
+            for i, string in zip(members, strings):
+                earliest[i] = min(rank[row[k]] for k, other in zip(members, strings) if other == string)
+        gone = np.flatnonzero(earliest < rank[row])
+        if not len(gone):
+            continue
+        gone = gone[np.lexsort((within[gone], row[gone]))]
+        row, within = row[gone], within[gone]
+        begins = np.flatnonzero((np.diff(within, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+        ends = np.append(begins[1:], len(gone)) - 1
+        places = at[row] + within
+        yield pa.RecordBatch.from_arrays(
+            [keys.take(pa.array(row[begins])), pa.array(places[begins]), pa.array(places[ends] + length)], ["key", "begin", "end"])
+
+
+def _repeated_by_text(runs: DataFrame, length: int) -> DataFrame:
+    """The same ranges for anchors of very many runs: each string is looked up in the smallest key of its text."""
+    starts = F.sequence(F.lit(0), F.length("text") - length)
+    strings = runs.select("key", "at", "text", F.explode(starts).alias("within")).select(
+        "key", (F.col("at") + F.col("within")).alias("begin"), F.expr(f"substring(text, within + 1, {length})").alias("string"))
+    earliest = strings.groupBy("string").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    return strings.join(earliest, "string").where("key > low").select("key", "begin", (F.col("begin") + length).alias("end"))
 
 
 def _union(ranges: np.ndarray) -> np.ndarray:
@@ -217,12 +301,14 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = 50) -> Data
                     batch.column(0).take(pa.array(row + found.rows)), pa.array(found.begins + shift), pa.array(found.ends + shift),
                 ], ["content", "check", "key", "begin", "end"])
 
-    found = stored(keyed.mapInArrow(chunks, f"content long, check long, key {kind}, begin long, end long"), "chunks")
-    earliest = stored(found.groupBy("content", "check").agg(F.min("key").alias("low"), F.count("*").alias("n")), "earliest-chunks")
-    repeated = stored(earliest.where("n > 1").drop("n"), "repeated-chunks")
-    copies = found.join(repeated, ["content", "check"]).where("key > low").select("key", "begin", "end")
+    steps = Steps()
+    found = steps.stored(keyed.mapInArrow(chunks, f"content long, check long, key {kind}, begin long, end long"), "chunks")
+    earliest = steps.stored(found.groupBy("content", "check").agg(F.min("key").alias("low"), F.count("*").alias("n")), "earliest-chunks")
+    repeated = steps.stored(earliest.where("n > 1").drop("n"), "repeated-chunks")
+    copies = stored(found.join(repeated, ["content", "check"]).where("key > low").select("key", "begin", "end"), "copied-chunks")
     owners = earliest.select(F.col("content").bitwiseXOR(F.xxhash64("low")).alias("owner"))
     owned = broadcast(key_bitmap(owners, "owner", _BITMAP_BITS))
+    steps.delete()
 
     def first_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs, np.ndarray, int, int]]:
         """Per block the runs in chunks that no earlier document has; a few others may be among them."""
@@ -236,10 +322,11 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = 50) -> Data
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, runs, *_ in first_runs(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(_low(runs.anchors))], ["anchor"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs.anchors.view(np.int64))], ["anchor"])
 
-    shared = keyed.mapInArrow(anchors, "anchor int").groupBy("anchor").count().where("count > 1")
+    shared = steps.stored(keyed.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1"), "shared-anchors")
     repeating = broadcast(key_bitmap(shared, "anchor", _BITMAP_BITS))
+    crowded = broadcast(key_bitmap(shared.where(f"count > {MOST_RUNS}"), "anchor", _CROWDED_BITS))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,16 +334,18 @@ def drop_repeats(docs: DataFrame, key: str, text: str, length: int = 50) -> Data
                 runs = runs.where(_marked(repeating.value, runs.anchors))
                 raw = block.tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(_low(runs.anchors)), batch.column(0).take(pa.array(row + runs.rows)),
-                    pa.array(runs.first - bounds[runs.rows] + begun),
+                    pa.array(runs.anchors.view(np.int64)), pa.array(_marked(crowded.value, runs.anchors)),
+                    batch.column(0).take(pa.array(row + runs.rows)), pa.array(runs.first - bounds[runs.rows] + begun),
+                    pa.array((runs.places - runs.first).astype(np.int32)),
                     pa.array([raw[a : b + length] for a, b in zip(runs.first.tolist(), runs.last.tolist())], pa.binary()),
-                ], ["anchor", "key", "at", "text"])
+                ], ["anchor", "crowded", "key", "at", "place", "text"])
 
-    texts = keyed.mapInArrow(strings, f"anchor int, key {kind}, at long, text binary")
-    parts = texts.repartition("anchor").select("key", "at", "text").mapInArrow(
+    runs = steps.stored(keyed.mapInArrow(strings, f"anchor long, crowded boolean, key {kind}, at long, place int, text binary"), "runs")
+    parts = runs.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
         lambda batches: _repeated(batches, length), f"key {kind}, begin long, end long")
-    ranges = copies.union(parts).groupBy(F.col("key").alias("_key")).agg(
-        F.collect_list(F.array("begin", "end")).alias("ranges"))
+    ranges = copies.union(parts).union(_repeated_by_text(runs.where("crowded"), length))
+    ranges = stored(ranges.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.array("begin", "end")).alias("ranges")), "repeats")
+    steps.delete()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
