@@ -177,9 +177,12 @@ def sort_suffixes(text: np.ndarray, hashes: Hashes, starts: np.ndarray, groups:
     """The order of suffixes by their first ``length`` bytes within each group; equal ones keep theirs.
 
     Members of a group lie next to each other. All groups are sorted at once by a mergesort: every suffix
-    finds its place in the neighbouring sorted part by binary search.
+    finds its place in the neighbouring sorted part by binary search. Only those that begin alike and
+    are not equal need their common extension.
     """
     order = np.arange(len(starts))
+    heads = np.ndarray(len(text) - 7, ">u8", text.data, strides=(1,))[starts].astype(np.uint64)
+    whole = hashes.of(starts, starts + length)
     first = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
     sizes = np.diff(np.append(first, len(groups)))
     begin, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
@@ -190,14 +193,19 @@ def sort_suffixes(text: np.ndarray, hashes: Hashes, starts: np.ndarray, groups:
         later = part % 2 == 1
         others = np.minimum(begin[at] + (part ^ 1) * width, end[at])
         low, high = others.copy(), np.minimum(others + width, end[at])
-        own = starts[order[at]]
+        own = order[at]
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) >> 1
-            theirs, mine = starts[order[middle]], own[open_]
-            common = hashes.common(theirs, mine, length)
-            differ = np.minimum(common, length - 1)
-            before = np.where(common == length, later[open_], text[theirs + differ] < text[mine + differ])
+            theirs, mine = order[middle], own[open_]
+            before = heads[theirs] < heads[mine]
+            alike = np.flatnonzero(heads[theirs] == heads[mine])
+            equal = whole[theirs[alike]] == whole[mine[alike]]
+            before[alike[equal]] = later[open_[alike[equal]]]
+            alike = alike[~equal]
+            one, other = starts[theirs[alike]], starts[mine[alike]]
+            differ = np.minimum(hashes.common(one, other, length), length - 1)
+            before[alike] = text[one + differ] < text[other + differ]
             low[open_[before]] = middle[before] + 1
             high[open_[~before]] = middle[~before]
             open_ = open_[low[open_] < high[open_]]
