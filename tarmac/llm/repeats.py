@@ -268,12 +268,18 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def _repeated_by_text(runs: DataFrame, length: int) -> DataFrame:
-    """The same ranges for anchors of very many runs: each string is looked up in the smallest key of its text."""
+    """The same ranges for anchors of very many runs.
+
+    Of equal runs all but those of the smallest key go whole. Only the strings of the rest are looked up one by one.
+    """
+    known = runs.join(runs.groupBy("text").agg(F.min("key").alias("first")), "text")
+    copies = known.where("key > first").select("key", F.col("at").alias("begin"), (F.col("at") + F.length("text")).alias("end"))
     starts = F.sequence(F.lit(0), F.length("text") - length)
-    strings = runs.select("key", "at", "text", F.explode(starts).alias("within")).select(
+    strings = known.where("key = first").select("key", "at", "text", F.explode(starts).alias("within")).select(
         "key", (F.col("at") + F.col("within")).alias("begin"), F.expr(f"substring(text, within + 1, {length})").alias("string"))
     earliest = strings.groupBy("string").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    return strings.join(earliest, "string").where("key > low").select("key", "begin", (F.col("begin") + length).alias("end"))
+    found = strings.join(earliest, "string").where("key > low").select("key", "begin", (F.col("begin") + length).alias("end"))
+    return copies.union(found)
 
 
 def _union(ranges: np.ndarray) -> np.ndarray:
