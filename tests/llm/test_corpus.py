@@ -166,6 +166,16 @@ def test_lines_of_common_sentences_with_scattered_edits_go(spark, monkeypatch, s
     assert sum(got[2 + i] for i in range(len(copies))) >= 0.95 * len(copies)
 
 
+def test_edited_lines_are_found_among_many_that_begin_alike(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12 + 4 * 40)]
+    first = [words[:12] + words[12 + 4 * i : 16 + 4 * i] for i in range(40)]
+    copies = [[*line[:13], line[13] + "0", line[14], line[15] + "0"] for line in first[20:]]
+    rows = [(1, "\n".join(" ".join(line) for line in first)), *((2 + i, " ".join(line)) for i, line in enumerate(copies))]
+    got = lines.drop_repeated_lines(table(spark, rows), "doc_id", "text", "gone").collect()
+    assert {r.doc_id: r.gone for r in got} == {1: 0} | {2 + i: 1 for i in range(len(copies))}
+
+
 def test_clashing_columns_do_not_disturb_lines(spark):
     rows = spark.createDataFrame([(1, "same line", 5), (2, "same line\nother", 6)], "doc_id long, text string, n int")
     rows = rows.select("*", *(F.lit(c).alias(c) for c in ("_key", "_gone", "_new", "gone", "new", "doc", "key", "line")))
