@@ -125,6 +125,15 @@ def test_texts_without_long_repeats_stay_whole(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans) for r in got} == {i: (0, 0) for i in range(12)}
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeats_do_not_depend_on_the_number_of_parts(spark, monkeypatch, parts):
+    monkeypatch.setattr(repeats, "PARTS", parts)
+    shared = [prose(600 + i, 30) for i in range(8)]
+    rows = [(i, f"{i}{shared[i % 8]}{i}") for i in range(16)]
+    got = {r.doc_id: r.n_removed for r in repeats.drop_repeats(table(spark, rows), "doc_id", "text").collect()}
+    assert got == {i: len(shared[i % 8].encode()) if i >= 8 else 0 for i in range(16)}
+
+
 def test_equal_and_edited_lines_go(spark):
     long = "a line that is long enough to be edited"
     rows = [
