@@ -185,6 +185,17 @@ def test_edited_lines_are_found_among_many_that_begin_alike(spark):
     assert {r.doc_id: r.gone for r in got} == {1: 0} | {2 + i: 1 for i in range(len(copies))}
 
 
+def test_few_unshared_keys_pass_as_shared_ones_in_a_large_corpus(spark):
+    n = 1_500_000
+    marks = lines._marks(spark.range(n).select(F.xxhash64("id").alias("part")), "part", "test-parts")
+    inside, outside = (
+        np.array([r.part for r in spark.range(first, first + 20_000).select(F.xxhash64("id").alias("part")).collect()]) for first in (0, n))
+    assert lines._marked(marks, inside).all()
+    assert lines._marked(marks, outside).mean() < 0.005
+    # keys that differ only in their upper half
+    assert lines._marked(marks, inside ^ (outside >> 32 << 32)).mean() < 0.1
+
+
 def test_clashing_columns_do_not_disturb_lines(spark):
     rows = spark.createDataFrame([(1, "same line", 5), (2, "same line\nother", 6)], "doc_id long, text string, n int")
     rows = rows.select("*", *(F.lit(c).alias(c) for c in ("_key", "_gone", "_new", "gone", "new", "doc", "key", "line")))
