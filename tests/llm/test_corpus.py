@@ -185,6 +185,14 @@ def test_edited_lines_are_found_among_many_that_begin_alike(spark):
     assert {r.doc_id: r.gone for r in got} == {1: 0} | {2 + i: 1 for i in range(len(copies))}
 
 
+def test_lines_that_lose_one_of_sixteen_words_are_found(spark):
+    first = [prose(700 + i, 16).split() for i in range(40)]
+    copies = [[line[0], *line[2:14], "other", line[15]] for line in first]
+    rows = [(1, "\n".join(" ".join(line) for line in first)), *((2 + i, " ".join(line)) for i, line in enumerate(copies))]
+    got = lines.drop_repeated_lines(table(spark, rows), "doc_id", "text", "gone").collect()
+    assert {r.doc_id: r.gone for r in got} == {1: 0} | {2 + i: 1 for i in range(len(copies))}
+
+
 def test_few_unshared_keys_pass_as_shared_ones_in_a_large_corpus(spark):
     n = 1_500_000
     marks = lines._marks(spark.range(n).select(F.xxhash64("id").alias("part")), "part", "test-parts")
