@@ -193,6 +193,18 @@ def test_lines_that_lose_one_of_sixteen_words_are_found(spark):
     assert {r.doc_id: r.gone for r in got} == {1: 0} | {2 + i: 1 for i in range(len(copies))}
 
 
+def test_a_copy_is_found_where_each_variant_of_a_half_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(lines, "PAIRWISE", 2)
+    half, rest = prose(800, 18).split(), prose(801, 18).split()
+    begins = [[*half[:i], f"other{i}", *half[i + 1 :]] for i in range(18)]
+    # other lines share each variant of the half with the first line, and come before it
+    others = [[*begin, *prose(810 + 3 * i + j, 18).split()] for i, begin in enumerate(begins) for j in range(3)]
+    copies = [[*begin, *rest[:4], f"some{i}", *rest[5:13], f"new{i}", *rest[14:]] for i, begin in enumerate(begins)]
+    rows = [*enumerate([" ".join(line) for line in [*others, half + rest, *copies]])]
+    got = {r.doc_id: r.gone for r in lines.drop_repeated_lines(table(spark, rows), "doc_id", "text", "gone").collect()}
+    assert [got[i] for i in range(len(others), len(rows))] == [0] + [1] * len(copies)
+
+
 def test_few_unshared_keys_pass_as_shared_ones_in_a_large_corpus(spark):
     n = 1_500_000
     marks = lines._marks(spark.range(n).select(F.xxhash64("id").alias("part")), "part", "test-parts")
