@@ -205,6 +205,23 @@ def test_a_copy_is_found_where_each_variant_of_a_half_is_crowded(spark, monkeypa
     assert [got[i] for i in range(len(others), len(rows))] == [0] + [1] * len(copies)
 
 
+def test_the_edit_bound_is_exact():
+    def distance(one, other):
+        row = [*range(len(other) + 1)]
+        for i, a in enumerate(one, 1):
+            last, row[0] = row[0], i
+            for j, b in enumerate(other, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+        return row[-1]
+
+    draw = random.Random(7)
+    for size in [*range(40), 70, 150, 300] * 3:
+        one = "".join(draw.choices("abcé", k=size))
+        other = "".join(draw.choice(["", c, c, c, c, "x" + c]) for c in one)
+        exact = distance(one, other)
+        assert lines._within(one, other, exact) and not (exact and lines._within(one, other, exact - 1))
+
+
 def test_few_unshared_keys_pass_as_shared_ones_in_a_large_corpus(spark):
     n = 1_500_000
     marks = lines._marks(spark.range(n).select(F.xxhash64("id").alias("part")), "part", "test-parts")
