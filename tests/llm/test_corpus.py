@@ -205,6 +205,16 @@ def test_a_copy_is_found_where_each_variant_of_a_half_is_crowded(spark, monkeypa
     assert [got[i] for i in range(len(others), len(rows))] == [0] + [1] * len(copies)
 
 
+def test_a_copy_of_many_edits_is_found_where_other_lines_crowd_its_half(spark, monkeypatch):
+    monkeypatch.setattr(lines, "PAIRWISE", 2)
+    half, one, other = (prose(900 + i, 18).split() for i in range(3))
+    crowd = [half + one, *([*half, *one[:i], f"some{i}", *one[i + 1 :]] for i in (4, 9, 14))]
+    copy = [word + "0" * (i in (0, 3, 8, 12, 16)) for i, word in enumerate(other)]
+    rows = [*enumerate(" ".join(line) for line in [*crowd, half + other, half + copy])]
+    got = {r.doc_id: r.gone for r in lines.drop_repeated_lines(table(spark, rows), "doc_id", "text", "gone").collect()}
+    assert got == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0, 5: 1}
+
+
 def test_the_edit_bound_is_exact():
     def distance(one, other):
         row = [*range(len(other) + 1)]
