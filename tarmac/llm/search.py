op4_exact_top_k: score many vectors at once and rank only those near enough

Symptom: Finding the nearest vectors took 2,222 task CPU seconds per GB of input on 0.02 GB, nearly all of it in Python, and the cost grew faster than the input.
Evidence: In a profile of one partition, 98 % of the pairs passed the coarse bounds; each was then gathered, multiplied and sorted one by one, and vectors were unpacked value by value.
Fix: Bounds and scores come from matrix products where many pairs are left, pairs below a query's k-th best score are dropped before sorting, and whole Arrow columns are unpacked at once.
Effect: at 0.6 GB of input CPU 162 -> 137 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6177 -> 426 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 264 -> 11 s, peak JVM execution memory of a task 36 -> 38 MB; with hot keys, at 0.6 GB of input CPU 171 -> 141 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +25,17 @@ SCALE = 1024
 
 def _whole(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The usable vectors' places, and their components as whole numbers, short vectors filled up with zeros."""
-    rows = [None if v is None else np.array([np.nan if x is None else x for x in v], float) for v in vectors.to_pylist()]
-    used = [i for i, v in enumerate(rows) if v is not None and np.isfinite(v).all()]
-    out = np.zeros((len(used), max((len(rows[i]) for i in used), default=0)), np.int64)
-    for at, i in enumerate(used):
-        out[at, : len(rows[i])] = np.floor(SCALE * rows[i])
-    return np.array(used, np.int64), out
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(vectors), -1))
+    values = np.asarray(pc.fill_null(pc.list_flatten(vectors).cast(pa.float64()), np.nan))
+    filled = np.maximum(lengths, 0)
+    row = np.repeat(np.arange(len(lengths)), filled)
+    place = np.arange(len(values)) - np.repeat(np.cumsum(filled) - filled, filled)
+    usable = lengths >= 0
+    usable[row[~np.isfinite(values)]] = False
+    kept = usable[row]
+    out = np.zeros((usable.sum(), lengths[usable].max(initial=0)), np.int64)
+    out[(np.cumsum(usable) - 1)[row[kept]], place[kept]] = np.floor(SCALE * values[kept])
+    return np.flatnonzero(usable), out
 
 
 def _width(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -51,19 +57,31 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
     return order[rank < k]
 
 
-def _survivors(queries: np.ndarray, rows: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, row) pairs whose inner product may reach the query's ``least``."""
-    for level, segments in enumerate(SEGMENTS):
-        of_query, of_row = _summary(queries, segments), _summary(rows, segments)
-        if level == 0:
-            query, row = np.nonzero(of_query @ of_row.T >= least[:, None] - 1)
-        else:
-            high = np.concatenate([
-                np.einsum("ij,ij->i", of_query[query[at : at + 100_000]], of_row[row[at : at + 100_000]])
-                for at in range(0, len(query), 100_000)
-            ] or [np.zeros(0)])
-            query, row = query[high >= least[query] - 1], row[high >= least[query] - 1]
-    return query, row
+def _products(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs of rows marked in ``near``, each in its place; where many are, one matrix product."""
+    if 16 * np.count_nonzero(near) > near.size:
+        return left @ right.T
+    out = np.zeros(near.shape, left.dtype)
+    i, j = np.nonzero(near)
+    for at in range(0, len(i), 100_000):
+        some = i[at : at + 100_000], j[at : at + 100_000]
+        out[some] = np.einsum("ij,ij->i", left[some[0]], right[some[1]])
+    return out
+
+
+def _scores(queries: np.ndarray, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole-number vectors, as floating-point numbers if these hold every possible sum exactly."""
+    of_query, of_row = queries.astype(float), rows.astype(float)
+    exact = np.abs(of_query).max(initial=0) * np.abs(of_row).max(initial=0) * rows.shape[1] < 2**53
+    return _products(of_query, of_row, near) if exact else _products(queries, rows, near)
+
+
+def _survivors(queries: np.ndarray, rows: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Marks the pairs of a query and a row whose inner product may reach the query's ``least``."""
+    near = np.ones((len(queries), len(rows)), bool)
+    for segments in SEGMENTS:
+        near &= _products(_summary(queries, segments), _summary(rows, segments), near) >= least[:, None] - 1
+    return near
 
 
 def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int):
@@ -79,13 +97,13 @@ def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
             row_ids = np.asarray(part.column(0))[used]
             width = max(rows.shape[1], queries.shape[1])
             mine, rows = _width(queries, width), _width(rows, width)
-            query, row = _survivors(mine, rows, least)
+            near = _survivors(mine, rows, least)
+            scores = _scores(mine, rows, near)
+            query, row = np.nonzero(near & (scores >= least[:, None]))
             apart = ids[query] != row_ids[row]
             query, row = query[apart], row[apart]
-            scores = np.concatenate([
-                (mine[query[i : i + 100_000]] * rows[row[i : i + 100_000]]).sum(1) for i in range(0, len(query), 100_000)
-            ] or [np.zeros(0, np.int64)])
-            best = np.concatenate([best, [query, row_ids[row], scores]], axis=1)
+            found = [query, row_ids[row], scores[query, row].astype(np.int64)]
+            best = np.concatenate([best, found], axis=1)
             best = best[:, _best(*best, k)]
             full = np.bincount(best[0], minlength=len(ids)) == k
             lowest = np.full(len(ids), np.iinfo(np.int64).max)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -282,6 +283,34 @@ def test_nearest_vectors_as_by_brute_force(spark):
     assert {tuple(r) for r in got} == expected
 
 
+@pytest.mark.parametrize("size", [1, 90_000])
+def test_nearest_vectors_with_odd_and_large_ones(spark, size):
+    draw = np.random.default_rng(6)
+    rows = [(i % 150, (size * draw.uniform(-1, 1, 12)).tolist()) for i in range(200)]  # 50 ids come twice
+    odd = [(500, []), (501, [size * 1.0] * 11 + [None]), (502, [float("inf")] * 12), (503, None), (504, [size * 0.5] * 5), (None, [1.0] * 12)]
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, v array<double>").repartition(3)
+    queries = spark.createDataFrame(rows[60:70] + odd, "vec_id long, v array<double>")
+    got = search.top_k(vectors, queries, "vec_id", "v", k=5, first_look=40).collect()
+    usable = [(i, [int(np.floor(1024 * x)) for x in v] + [0] * (12 - len(v))) for i, v in [*rows, odd[0], odd[4]]]
+    expected = []
+    for query, held in [*usable[60:70], *usable[-2:]]:
+        scores = sorted((-sum(a * b for a, b in zip(held, v)), i) for i, v in usable if i != query)[:5]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_only_vectors_near_enough_are_ranked(monkeypatch):
+    draw = np.random.default_rng(7)
+    held = draw.normal(size=(3000, 64))
+    ids, whole = np.arange(3000), np.floor(1024 * held).astype(np.int64)
+    scores = np.where(ids[:20, None] == ids, -np.inf, whole[:20] @ whole.T)
+    ranked, best = [], search._best
+    monkeypatch.setattr(search, "_best", lambda query, *rest: ranked.append(len(query)) or best(query, *rest))
+    batch = pa.RecordBatch.from_pydict({"id": ids, "vector": pa.array(held.tolist())})
+    found = next(search._search(iter([batch]), ids[:20], whole[:20], np.sort(scores)[:, -10], 10))
+    assert found.num_rows == 200 and sum(ranked) <= 3 * 200
+
+
 @pytest.mark.parametrize("group, excess", [(10_000, 1.005), (500, 1.02)])
 def test_packing_is_complete_and_tight(spark, group, excess):
     draw = random.Random(1)
