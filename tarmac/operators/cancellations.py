rebooking_options: shuffle the current flights once and send narrower rows

Symptom: Finding the next flight on a cancelled flight's route wrote 404 MB of shuffle data for 0.05 GB of input and read the feed twice.
Evidence: The plan held the aggregate that finds each flight's newest record twice, because the join with the next days added a filter to only one of the copies. Its rows then carried the flight's fields twice, and all routes' days were shuffled for the join.
Fix: Next days are added to the flights of a route and day by a union instead of a join, only for days with a cancelled flight, so the aggregate's shuffle is reused. Each row carries the flight's fields once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 634 s, shuffle 4.02 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 2816 -> 2487 s, shuffle 22.93 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.41 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 677 -> 639 s, shuffle 4.02 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -40,25 +40,28 @@ def rebooking_options(flights: DataFrame) -> DataFrame:
     earliest scheduled departure strictly later, of any carrier; ties go to the smaller carrier, then the
     smaller number. Without one, or without a destination or time, the option is null.
 
-    Each route is searched day by day, so a busy route is spread over many tasks. Where a day has
-    nothing later, the first flight of the route's next day with one is taken; those are looked up in
-    a table of one row per route and day.
+    Each route is searched day by day, so a busy route is spread over many tasks. To every day with a
+    cancelled flight is added the first flight of the route's next day with one, for those that find
+    nothing later on their own day; it comes from a table of one row per route and day.
     """
     time = F.unix_date("fl_date").cast("long") * DAY + F.floor(F.col("crs_dep_time") / 100) * 60 + F.col("crs_dep_time") % 100
-    flights = flights.where("cancelled in (0, 1)").select(
-        "fl_date", "carrier", F.col("op_carrier_fl_num").alias("flight_number"), "origin", "dest", "cancelled", time.alias("time"))
-    runs = (F.col("cancelled") == 0) & F.col("dest").isNotNull() & F.col("time").isNotNull()
-    flights = flights.withColumns({
-        "day": F.floor(F.col("time") / DAY), "option": F.when(runs, F.struct("time", "carrier", "flight_number", "fl_date"))})
+    flights = flights.withColumns({"time": time, "flight_number": F.col("op_carrier_fl_num")}).where(
+        "cancelled = 1 or cancelled = 0 and dest is not null and time is not null")
+    # flights that ran come before cancelled ones, so the least of several is the next to run, if any did
+    flight = F.struct("cancelled", "time", "carrier", "flight_number", "fl_date")
+    flights = flights.select("origin", "dest", F.floor(F.col("time") / DAY).alias("day"), "time", flight.alias("flight"))
 
     route_day = ["origin", "dest", "day"]
-    later = Window.partitionBy(*route_day).orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
-    same_day = flights.withColumn("same_day", F.min("option").over(later)).where("cancelled = 1")
-    days = flights.groupBy(*route_day).agg(F.min("option").alias("first"))
+    searched = F.max(F.when(F.col("origin").isNotNull(), F.col("flight.cancelled"))) == 1
+    days = flights.groupBy(*route_day).agg(F.min("flight").alias("first"), searched.alias("searched"))
     after = Window.partitionBy("origin", "dest").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*route_day, F.min("first").over(after).alias("next_day"))
-    found = same_day.join(days, route_day, "left").withColumn("next", F.coalesce("same_day", "next_day"))
+    next_days = days.withColumn("flight", F.min("first").over(after)).where("searched and day is not null and flight.cancelled = 0")
+    next_days = next_days.select(*route_day, "flight.time", "flight")
+
+    later = Window.partitionBy(*route_day).orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
+    found = flights.unionByName(next_days).withColumn("later", F.min("flight").over(later)).where("flight.cancelled = 1")
+    found = found.withColumn("next", F.when(F.col("later.cancelled") == 0, F.col("later")))
     return found.select(
-        "fl_date", "carrier", "flight_number", "origin", "dest", F.col("next.fl_date").alias("next_fl_date"),
+        "flight.fl_date", "flight.carrier", "flight.flight_number", "origin", "dest", F.col("next.fl_date").alias("next_fl_date"),
         F.col("next.carrier").alias("next_carrier"), F.col("next.flight_number").alias("next_flight_number"),
         (F.col("next.time") - F.col("time")).alias("wait_minutes"))

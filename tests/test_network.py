@@ -12,6 +12,7 @@ import pytest
 from tarmac.operators.cancellations import cancellation_rates, rebooking_options
 from tarmac.operators.connections import missed_connections
 from tarmac.operators.fair_benchmark import fair_carrier_benchmark
+from tarmac.plans import batch
 
 EVENTS = ("event_id long, fl_date date, carrier string, flight_number int, origin string, dest string, status string, "
           "delay_minutes double, event_time timestamp")
@@ -88,6 +89,33 @@ def test_rebooking_splits_a_busy_route(spark):
     assert len(windows) == 2 and any("day" in line.split("], [")[1] for line in windows)
 
 
+def test_rebooking_of_odd_flights_as_by_brute_force(spark):
+    draw = random.Random(8)
+    times = [None, 2400, 2530, -5, *range(0, 2360, 9)]
+    rows = [flight(draw.randrange(1, 9), draw.choice("AB"), draw.randrange(40), draw.choice(times), draw.choice([0, 0, 1, None]),
+                   draw.choice(["LAX", None]), draw.choice(["BOS", "SFO", None])) for _ in range(500)]
+    rows += rows[:40]
+
+    def at(row):
+        return None if row[5] is None else row[0].toordinal() * 1440 + row[5] // 100 * 60 + row[5] - int(row[5] / 100) * 100
+
+    expected = Counter()
+    for row in (r for r in rows if r[6] == 1):
+        found = min(((at(r), r[1], r[2], r[0]) for r in rows if r[6] == 0 and r[3:5] == row[3:5] and row[4] and None not in (at(r), at(row))
+                     and at(r) > at(row) and (row[3] or at(r) // 1440 == at(row) // 1440)), default=None)  # without an origin: the same day only
+        expected[(*row[:5], *((found[3], *found[1:3], found[0] - at(row)) if found else (None,) * 4))] += 1
+    assert Counter(map(tuple, rebooking_options(spark.createDataFrame(rows, FLIGHTS)).collect())) == expected
+
+
+def test_rebooking_takes_current_flights_from_one_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = batch.rebooking_options(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_cancellation_levels_add_up(spark):
     draw = random.Random(5)
     rows = [flight(1 + i % 28, draw.choice("AB"), i, 900, draw.choice([0, 0, 1, None]), origin=draw.choice(["BOS", "SFO", "all"])) for i in range(300)]
