@@ -100,18 +100,19 @@ class DeliveryTable(KeyedTable):
 
         ``raw`` holds feed rows with their ``source_file``. Returns the current version unchanged
         when nothing is new. The new rows of the run (the increment, not the table) are cached
-        while the run reads them three times.
+        while the run reads them twice: for its files and their periods, which are kept as well, and to merge them.
         """
         newest = self.newest()
         fresh = raw.select(*self.FEED)
         if newest["version"]:
             fresh = fresh.join(self.loaded_files(), "source_file", "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        has_key = F.col("fl_date").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col(
+            "origin").isNotNull() & F.col("op_unique_carrier").isNotNull()
+        files = fresh.select("source_file", F.when(has_key, self.period_of()).alias("period")).distinct()
+        files = files.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            has_key = F.col("fl_date").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col(
-                "origin").isNotNull() & F.col("op_unique_carrier").isNotNull()
-            files = fresh.groupBy("source_file").agg(F.collect_set(F.when(has_key, self.period_of())).alias("periods"))
-            summary = files.agg(F.count("*").alias("files"), F.array_distinct(F.flatten(F.collect_set("periods"))).alias("periods")).first()
+            summary = files.agg(F.count("*").alias("files"), F.collect_set("period").alias("periods")).first()
             if not summary["files"]:
                 return newest["version"]
             periods = sorted(summary["periods"])  # bounded by the calendar, not the data
@@ -120,8 +121,9 @@ class DeliveryTable(KeyedTable):
                 with self._stored(newest, periods) as stored:
                     merged = self.merge(stored, keyed_rows(fresh)).withColumn("period", self.period_of())
                     self._write(merged, newest["buckets"], run_id)
-            files.select("source_file", F.lit(run_id).alias("run_id")).write.mode("append").parquet(f"{self.root}/loaded_files")
+            files.select("source_file").distinct().withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{self.root}/loaded_files")
         finally:
+            files.unpersist()
             fresh.unpersist()
         return self._replace(newest, periods, run_id)
 

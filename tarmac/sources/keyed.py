@@ -23,7 +23,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,13 +137,22 @@ class KeyedTable:
         self._commit(newest["version"] + 1, run_id, folders, newest["buckets"], sources or {})
         return newest["version"] + 1
 
-    def upsert(self, new: DataFrame) -> int:
+    def write_noting_periods(self, rows: DataFrame, path: str) -> list[Row]:
+        """Write rows to Parquet files and return the periods that they fall in, found in the same pass."""
+        seen = Observation()
+        rows.observe(seen, F.collect_set(F.struct(self.period_of())).alias("periods")).write.parquet(path)
+        return seen.get["periods"]
+
+    def upsert(self, new: DataFrame, periods: list[Row] | None = None) -> int:
         """Merge rows (one per key) into the periods that they fall in; returns the new version.
 
-        Doing so again with the same rows changes nothing. ``new`` is read twice, so cache it if it is costly.
+        Doing so again with the same rows changes nothing. Without ``periods`` (one-column rows, as noted by
+        ``write_noting_periods``) ``new`` is read twice, so cache it if it is costly.
         """
         newest = self.newest()
-        periods = sorted(r[0] for r in new.select(self.period_of()).distinct().collect())  # bounded by the calendar
+        if periods is None:
+            periods = new.select(self.period_of()).distinct().collect()
+        periods = sorted(r[0] for r in periods)  # bounded by the calendar
         if not periods:
             return newest["version"]
         run_id = self.new_run()

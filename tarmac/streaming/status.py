@@ -293,9 +293,10 @@ def start_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        changed = f"{table_dir}/changes/{KeyedTable.new_run()}"
-        batch.write.parquet(changed)
-        KeyedTable(session, table_dir, schema, FLIGHT, period).upsert(session.read.schema(schema).parquet(changed))
+        table = KeyedTable(session, table_dir, schema, FLIGHT, period)
+        changed = f"{table_dir}/changes/{table.new_run()}"
+        periods = table.write_noting_periods(batch, changed)
+        table.upsert(session.read.schema(schema).parquet(changed), periods)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -90,6 +92,24 @@ def test_month_with_only_keyless_rows(spark, scratch_dir, sf0001, expected):
     assert_same_rows(_rows(table.current()), expected)
 
 
+def test_loaded_files_are_listed_without_reading_the_rows_again(spark, scratch_dir, sf0001, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def written(self, path, *rest, **options):
+        plans[path.rsplit("/", 1)[-1]] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    table = _table(spark, scratch_dir)
+    raw = raw_flights(spark, sf0001)
+    # a made-up delivery file without a name
+    table.load(raw.unionByName(raw.limit(3).withColumn("source_file", F.lit(None).cast("string"))))
+    read = re.search(r"InMemoryRelation \[([^\]]*)\]", plans["loaded_files"]).group(1)
+    assert {column.split("#")[0].strip() for column in read.split(",")} == {"source_file", "period"}
+    files = [r[0] for r in table.loaded_files().collect()]
+    assert len(files) == len(set(files)) == raw.select("source_file").distinct().count() + 1 and None in files
+
+
 @pytest.mark.parametrize("make, sql", [(_history, "FLIGHT_VERSION_HISTORY"), (_months, "INCREMENTAL_CARRIER_MONTHS")])
 def test_any_order_of_runs_repeats_and_a_stop(spark, scratch_dir, sf0001, monkeypatch, make, sql):
     raw = raw_flights(spark, sf0001)

@@ -100,6 +100,22 @@ def test_latest_status_and_restart(spark, work):
     assert sorted(r.flight_number for r in status.current_status(spark, table).collect()) == sorted(expected)
 
 
+def test_periods_are_noted_while_changes_are_written(spark, work, monkeypatch):
+    merged, upsert = [], KeyedTable.upsert
+
+    def noted(table, new, periods):
+        merged.append(({r[0] for r in periods}, {r[0] for r in new.select(table.period_of()).distinct().collect()}))
+        return upsert(table, new, periods)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noted)
+    later = [(20 + month, dt.date(2024, month, 1), *_msg(0, 0, "DEPARTED", 1.0)[2:]) for month in (3, 5)]
+    source = _land(spark, f"{work}/landing", [MESSAGES[0], [], later])
+    status.start_latest_status(spark, source, f"{work}/status", f"{work}/ck", files_per_batch=1).awaitTermination()
+    assert merged and all(given == found for given, found in merged)
+    assert set().union(*(given for given, _ in merged)) == {"2024-03", "2024-05"}
+    assert status.current_status(spark, f"{work}/status").count() == 3
+
+
 def _flight(number, day, delays, carrier="XX", minute=0):
     """Made-up departure and arrival messages of one flight."""
     time = dt.datetime.combine(day, dt.time(8)) + dt.timedelta(minutes=minute)
